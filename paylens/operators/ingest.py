@@ -108,11 +108,8 @@ def normalize_messages(messages: DataFrame, late_seconds: int = INGEST_LATE_SECO
     def keep(c: Column) -> Column:
         return F.when(accepted, c)
 
-    return staged.select(
-        *MESSAGE_KEY,
-        F.col("processing_time").alias("broker_time"),
-        "payload",
-        "reason",
+    row = F.struct(
+        F.col("reason").alias("reason"),
         keep(F.col("transaction_id")).alias("transaction_id"),
         keep(F.col("user_id")).alias("user_id"),
         keep(F.col("amount")).alias("amount"),
@@ -122,6 +119,13 @@ def normalize_messages(messages: DataFrame, late_seconds: int = INGEST_LATE_SECO
         keep(F.col("processing_time")).alias("processing_time"),
         keep(late).alias("is_late_event"),
     )
+    # The outcome leaves through a generator: Catalyst keeps filters on generated
+    # columns (such as ``reason``) above it, instead of rewriting them into the
+    # decoding expressions and evaluating the payload parse once per reference.
+    # Filters on the message key still reach the scan.
+    return staged.select(
+        *MESSAGE_KEY, F.col("processing_time").alias("broker_time"), "payload", F.inline(F.array(row))
+    )
 
 
 def accepted_rows(normalized: DataFrame, with_key: bool = True) -> DataFrame:

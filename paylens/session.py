@@ -34,11 +34,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/paylens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(cores: int = 8, app: str = "paylens") -> SparkSession:
+def local_session(cores: int = 8, app: str = "paylens", memory: str = "8g") -> SparkSession:
     """A local session configured the way the jobs expect (AQE on, UI off)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
