@@ -1,8 +1,10 @@
 """Approximate aggregates with stated error bounds and bounded memory per task.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
-percentiles its Greenwald-Khanna sketch (``percentile_approx``); both merge
-partial sketches, so no group ever has to sit whole in one task.  Heavy
+Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``),
+which keeps exact coupon lists while a group is small and switches to HLL
+registers as it grows; percentiles use Spark's Greenwald-Khanna sketch
+(``percentile_approx``).  Both merge partial sketches, so no group ever has
+to sit whole in one task.  Heavy
 users come from Misra-Gries summaries built per partition and merged.
 """
 
@@ -17,24 +19,29 @@ from pyspark.sql import functions as F
 from paylens.functions.timefns import hour_start, seconds_between
 
 # Sketch settings chosen well inside the error each report promises.
-DISTINCT_USERS_RSD = 0.01  # promise: within 5% per hour
-DISTINCT_IDS_RSD = 0.005  # promise: within 2% overall
+DISTINCT_USERS_LG_K = 12  # relative error about 1.6%; promise: within 5% per hour
+DISTINCT_IDS_LG_K = 14  # relative error about 0.8%; promise: within 2% overall
 PERCENTILE_ACCURACY = 10000  # rank error about n / 10000; promise: n / 100 + 1
 
 
-def approx_distinct_users_per_hour(clean: DataFrame, rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int):
+    """Estimated number of distinct non-null values of ``col``, rounded to an integer."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))).cast("bigint")
+
+
+def approx_distinct_users_per_hour(clean: DataFrame, lg_k: int = DISTINCT_USERS_LG_K) -> DataFrame:
     """Per ``event_hour``: exact ``transaction_count`` and estimated distinct non-null users."""
     return clean.groupBy(hour_start("event_time").alias("event_hour")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("user_id", rsd).alias("distinct_users"),
+        distinct_estimate("user_id", lg_k).alias("distinct_users"),
     )
 
 
-def approx_distinct_transactions(clean: DataFrame, rsd: float = DISTINCT_IDS_RSD) -> DataFrame:
+def approx_distinct_transactions(clean: DataFrame, lg_k: int = DISTINCT_IDS_LG_K) -> DataFrame:
     """One row: exact ``clean_rows`` and estimated distinct transaction ids."""
     return clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),
-        F.approx_count_distinct("transaction_id", rsd).alias("distinct_transactions"),
+        distinct_estimate("transaction_id", lg_k).alias("distinct_transactions"),
     )
 
 
