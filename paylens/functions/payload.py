@@ -67,17 +67,27 @@ class FieldValue:
     value: Column
 
 
-def field_value(obj: Column, text: Column, name: str) -> FieldValue:
+def field_parts(obj: Column, name: str) -> dict[str, Column]:
+    """Columns that are computed once per field: presence, variant value, variant type name and plain text."""
+    value = F.try_element_at(obj, F.lit(name))
+    return {
+        "present": F.map_contains_key(obj, F.lit(name)),
+        "value": value,
+        "vtype": F.schema_of_variant(value),
+        "as_text": value.cast("string"),
+    }
+
+
+def field_value(text: Column, name: str, present: Column, value: Column, vtype: Column, as_text: Column) -> FieldValue:
     """Classify a top-level field of a parsed payload and render it as text.
 
-    Strings give their unescaped content, numbers their JSON text as written
-    (recovered from the payload when Spark would re-format it), booleans
-    ``true``/``false``, objects and arrays their JSON text.
+    Takes the columns of ``field_parts``.  Strings give their unescaped
+    content, numbers their JSON text as written (recovered from the payload
+    when Spark would re-format it), booleans ``true``/``false``, objects and
+    arrays their JSON text.
     """
-    value = F.try_element_at(obj, F.lit(name))
-    vtype = F.schema_of_variant(value)
     kind = (
-        F.when(~F.map_contains_key(obj, F.lit(name)), F.lit(ABSENT))
+        F.when(~present, F.lit(ABSENT))
         .when(vtype == "VOID", F.lit(NULL))
         .when(vtype == "STRING", F.lit(STRING))
         .when(vtype == "BOOLEAN", F.lit(BOOL))
@@ -85,7 +95,6 @@ def field_value(obj: Column, text: Column, name: str) -> FieldValue:
         .when(vtype.isin("DOUBLE", "FLOAT") | vtype.startswith("DECIMAL"), F.lit(FLOAT))
         .otherwise(F.lit(OTHER))
     )
-    as_text = value.cast("string")
     # Spark re-formats floating point numbers (4.328800e2 becomes 432.88);
     # take the literal from the payload when it denotes the same number.
     raw = F.regexp_extract(

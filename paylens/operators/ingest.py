@@ -28,11 +28,17 @@ def _decoded(messages: DataFrame, keep: list[str]) -> DataFrame:
         *keep,
         P.payload_text(F.col("payload")).alias("_text"),
     ).select(*keep, "_text", P.parse_object(F.col("_text")).alias("_obj"))
+    parts = []
+    for name in P.EVENT_FIELDS:
+        parts += [c.alias(f"_{part}_{name}") for part, c in P.field_parts(F.col("_obj"), name).items()]
+    staged = parsed.select(*keep, "_text", "_obj", *parts)
     cols = []
     for name in P.EVENT_FIELDS:
-        fv = P.field_value(F.col("_obj"), F.col("_text"), name)
+        fv = P.field_value(
+            F.col("_text"), name, *[F.col(f"_{part}_{name}") for part in ("present", "value", "vtype", "as_text")]
+        )
         cols += [fv.kind.alias(f"_k_{name}"), fv.text.alias(f"_t_{name}"), fv.value.alias(f"_v_{name}")]
-    return parsed.select(*keep, "_obj", F.map_keys("_obj").alias("_keys"), *cols)
+    return staged.select(*keep, "_obj", F.map_keys("_obj").alias("_keys"), *cols)
 
 
 def _field(name: str) -> P.FieldValue:
