@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +17,9 @@ from paylens import schemas
 from paylens.operators import documents as D
 from paylens.operators.clean import clean_transactions
 from paylens.operators.hourly import hourly_metrics
-from paylens.operators.ingest import accepted_rows, ingest_counts, normalize_messages, rejected_messages
+from paylens.operators.ingest import normalize_messages
 from paylens.sources import versioned
-from paylens.sources.store import Store, advance_offsets, committed_load, read_offsets, read_raw_rows
+from paylens.sources.store import Store, advance_offsets, committed_load, read_offsets, read_raw_rows, write_load
 
 HOURLY_VIEW = "hourly_metrics"
 
@@ -34,25 +33,19 @@ def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
 def ingest_batch(spark: SparkSession, messages: DataFrame, store: Store) -> dict[str, int]:
     """Ingest the messages not yet consumed; returns messages read, rows stored and rejected.
 
-    The normalized messages are persisted once and feed both outputs and
-    the counts, so each payload is parsed once.  Rows are written under the
-    next load number, then the offsets are committed as that version; a run
-    with nothing new writes nothing and reports zeros.
+    The load is written in one pass (see ``store.write_load``) under the next
+    load number, then the offsets are committed as that version; a run with
+    nothing new writes nothing and reports zeros.
     """
     prev = read_offsets(spark, store)
     fresh = pending_messages(messages, prev)
-    normalized = normalize_messages(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = ingest_counts(normalized).first().asDict()
-        if counts["messages_read"] > 0:
-            load = (committed_load(spark, store) or 0) + 1
-            accepted_rows(normalized).write.mode("overwrite").parquet(store.load_path("raw", load))
-            rejected_messages(normalized).write.mode("overwrite").parquet(store.load_path("quarantine", load))
-            offsets = advance_offsets(prev, normalized.select("topic", "part_no", "msg_offset"))
-            versioned.write_version(offsets, store.offsets, load)
-    finally:
-        normalized.unpersist()
-    return {k: int(v) for k, v in counts.items()}
+    if fresh.isEmpty():
+        return {"messages_read": 0, "rows_stored": 0, "rows_rejected": 0}
+    load = (committed_load(spark, store) or 0) + 1
+    counts = write_load(normalize_messages(fresh), store.load_path(load))
+    offsets = advance_offsets(prev, fresh.select("topic", "part_no", "msg_offset"))
+    versioned.write_version(offsets, store.offsets, load)
+    return counts
 
 
 def all_raw_rows(spark: SparkSession, store: Store, base_raw: DataFrame | None = None) -> DataFrame:

@@ -2,15 +2,17 @@
 
 All parts live under one root folder (shared storage on a cluster):
 
-* ``raw/load=<n>/``         accepted rows of ingest load ``n`` (append-only)
-* ``quarantine/load=<n>/``  refused messages of load ``n`` with their reason
+* ``loads/load=<n>/``       ingest load ``n`` (append-only), one folder per outcome:
+  ``outcome=accepted`` holds raw rows, ``outcome=rejected`` refused messages with their reason
 * ``offsets/``              versioned: next offset to read per topic partition
 * ``clean/``                versioned clean table, partitioned by ``event_date``
 * ``index/``                versioned document index, one row per ``doc_id``
 
-A batch load writes its rows under the load number it is about to commit
-and then commits the offsets as that version, so a load that fails before
-its commit is redone under the same number and replaces its own files.
+A load is written in one pass over the decoded messages, partitioned by
+outcome, so each payload is parsed once and nothing is cached.  A batch
+load writes its rows under the load number it is about to commit and then
+commits the offsets as that version, so a load that fails before its
+commit is redone under the same number and replaces its own files.
 Readers only see loads whose offsets were committed.
 """
 
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylens import schemas
 from paylens.sources import versioned
@@ -30,12 +33,8 @@ class Store:
     root: str
 
     @property
-    def raw(self) -> str:
-        return f"{self.root}/raw"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def loads(self) -> str:
+        return f"{self.root}/loads"
 
     @property
     def offsets(self) -> str:
@@ -49,8 +48,8 @@ class Store:
     def index(self) -> str:
         return f"{self.root}/index"
 
-    def load_path(self, part: str, load: int | str) -> str:
-        return f"{getattr(self, part)}/load={load}"
+    def load_path(self, load: int | str) -> str:
+        return f"{self.loads}/load={load}"
 
 
 def _loads(spark: SparkSession, folder: str, committed: int | None) -> list[str]:
@@ -67,27 +66,69 @@ def _loads(spark: SparkSession, folder: str, committed: int | None) -> list[str]
     return sorted(out)
 
 
-def read_loads(spark: SparkSession, folder: str, schema, committed_only: int | None = None) -> DataFrame:
-    """Union of the load folders of a part (only loads up to ``committed_only`` when given)."""
-    paths = _loads(spark, folder, committed_only)
+# One row per message of a load; raw columns are set for accepted rows, payload and reason for refused ones.
+LOAD_SCHEMA = T.StructType(
+    [
+        *schemas.KEYED_RAW_ROWS.fields[:3],
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+        *schemas.RAW_ROWS.fields,
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
+    """Write one load of normalized messages in a single pass; returns its counts.
+
+    The counts are read back from the written files (row counts only), so
+    the decoding runs once and needs no cache.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    rows = normalized.select(
+        *schemas.MESSAGE_KEY,
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+        "reason",
+        *schemas.RAW_FIELDS,
+        outcome.alias("outcome"),
+    )
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    spark = normalized.sparkSession
+    counts = dict(spark.read.schema(LOAD_SCHEMA).parquet(path).groupBy("outcome").count().collect())
+    stored, rejected = int(counts.get(ACCEPTED, 0)), int(counts.get(REJECTED, 0))
+    return {"messages_read": stored + rejected, "rows_stored": stored, "rows_rejected": rejected}
+
+
+def read_load_rows(spark: SparkSession, store: Store, committed_only: int | None = None) -> DataFrame:
+    """All rows of the store's loads (only loads up to ``committed_only`` when given)."""
+    paths = _loads(spark, store.loads, committed_only)
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.createDataFrame([], LOAD_SCHEMA)
+    return spark.read.schema(LOAD_SCHEMA).option("basePath", store.loads).parquet(*paths).drop("load")
 
 
 def committed_load(spark: SparkSession, store: Store) -> int | None:
     return versioned.current_version(spark, store.offsets)
 
 
+def raw_rows_of(loads: DataFrame, keyed: bool = True) -> DataFrame:
+    rows = loads.filter(F.col("outcome") == ACCEPTED)
+    return rows.select(*schemas.KEYED_RAW_ROWS.fieldNames()) if keyed else rows.select(*schemas.RAW_FIELDS)
+
+
+def rejects_of(loads: DataFrame) -> DataFrame:
+    return loads.filter(F.col("outcome") == REJECTED).select(*schemas.REJECTS.fieldNames())
+
+
 def read_raw_rows(spark: SparkSession, store: Store, keyed: bool = True) -> DataFrame:
     """Accepted rows of all committed loads (keyed by topic, partition and offset)."""
-    rows = read_loads(spark, store.raw, schemas.KEYED_RAW_ROWS, committed_load(spark, store) or 0)
-    return rows if keyed else rows.select(*schemas.RAW_FIELDS)
+    return raw_rows_of(read_load_rows(spark, store, committed_load(spark, store) or 0), keyed)
 
 
 def read_quarantine(spark: SparkSession, store: Store) -> DataFrame:
     """Refused messages of all committed loads."""
-    return read_loads(spark, store.quarantine, schemas.REJECTS, committed_load(spark, store) or 0)
+    return rejects_of(read_load_rows(spark, store, committed_load(spark, store) or 0))
 
 
 def read_offsets(spark: SparkSession, store: Store) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming ingest: topic messages to the raw table and quarantine, exactly once per message.
 
 The stream source (Kafka, or a folder of topic dump files) tracks consumed
-offsets in the query's checkpoint.  Each micro-batch is normalized once,
-persisted, and written to ``raw/load=b<batch>`` and ``quarantine/load=b<batch>``
-with overwrite: a batch replayed after a failure has the same number and
-the same input, so it replaces its own files instead of adding duplicates.
+offsets in the query's checkpoint.  Each micro-batch is decoded once and
+written in one pass to ``loads/load=b<batch>`` (accepted rows and rejects in
+their own outcome folders) with overwrite: a batch replayed after a failure
+has the same number and the same input, so it replaces its own files
+instead of adding duplicates.
 With ``availableNow`` the query drains the backlog in bounded micro-batches
 (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger`` on the source) and stops.
 """
@@ -13,12 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens import schemas
-from paylens.operators.ingest import accepted_rows, ingest_counts, normalize_messages, rejected_messages
-from paylens.sources.store import Store, read_loads
+from paylens.operators.ingest import normalize_messages
+from paylens.sources.store import Store, raw_rows_of, read_load_rows, rejects_of, write_load
+from paylens.sources.tables import spread
 
 
 def batch_load_name(batch_id: int) -> str:
@@ -37,16 +37,9 @@ class IngestRun:
 
 def ingest_micro_batch(batch: DataFrame, batch_id: int, store: Store) -> dict[str, int]:
     """Write one micro-batch's accepted rows and rejects under its batch number; returns its counts."""
-    normalized = normalize_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = ingest_counts(normalized).first().asDict()
-        if counts["messages_read"] > 0:
-            name = batch_load_name(batch_id)
-            accepted_rows(normalized).write.mode("overwrite").parquet(store.load_path("raw", name))
-            rejected_messages(normalized).write.mode("overwrite").parquet(store.load_path("quarantine", name))
-    finally:
-        normalized.unpersist()
-    return {k: int(v) for k, v in counts.items()}
+    if batch.isEmpty():
+        return {"messages_read": 0, "rows_stored": 0, "rows_rejected": 0}
+    return write_load(normalize_messages(spread(batch)), store.load_path(batch_load_name(batch_id)))
 
 
 def start_ingest(
@@ -79,8 +72,8 @@ def ingest_available(messages: DataFrame, store: Store, checkpoint: str) -> Inge
 
 def read_stream_raw(spark: SparkSession, store: Store) -> DataFrame:
     """Raw rows written by the stream ingest, keyed by topic, partition and offset."""
-    return read_loads(spark, store.raw, schemas.KEYED_RAW_ROWS)
+    return raw_rows_of(read_load_rows(spark, store))
 
 
 def read_stream_quarantine(spark: SparkSession, store: Store) -> DataFrame:
-    return read_loads(spark, store.quarantine, schemas.REJECTS)
+    return rejects_of(read_load_rows(spark, store))
