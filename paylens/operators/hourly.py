@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.timefns import hour_start, later_than, minute_bucket_start, seconds_between, ntz_lit
@@ -191,6 +191,50 @@ def hourly_from_raw(raw: DataFrame) -> DataFrame:
     return hourly_metrics(clean_rows_light(raw))
 
 
+
+# Delay bands of the lateness report, as (name, lower bound in seconds, upper bound); the
+# lower bound is exclusive except for the first band, and "future" holds negative delays.
+DELAY_BANDS = (
+    ("future", None, 0),
+    ("on_time", 0, 120),
+    ("late_2_5_min", 120, 300),
+    ("late_5_60_min", 300, 3600),
+    ("late_over_1_hour", 3600, None),
+)
+
+
+def delay_band(seconds: Column) -> Column:
+    """Name of the delay band of a signed delay in seconds (DECIMAL)."""
+    out = None
+    for name, lo, hi in DELAY_BANDS:
+        if lo is None:
+            cond = seconds < hi
+        elif hi is None:
+            cond = seconds > lo
+        elif lo == 0:
+            cond = (seconds >= lo) & (seconds <= hi)
+        else:
+            cond = (seconds > lo) & (seconds <= hi)
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return out
+
+
+def late_delay_bands(clean: DataFrame) -> DataFrame:
+    """Clean rows per event hour and delay band: on time (up to 2 min), 2-5 min, 5-60 min, over an hour, future."""
+    band = delay_band(seconds_between("event_time", "processing_time"))
+    return clean.groupBy(hour_start("event_time").alias("event_hour"), band.alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(20,2)").alias("total_amount")
+    )
+
+
+def currency_revenue_per_day(clean: DataFrame) -> DataFrame:
+    """Clean revenue per event date and stored currency code, oldest day first; no conversion."""
+    return (
+        clean.groupBy(F.col("event_time").cast("date").alias("event_date"), "currency")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+        .orderBy("event_date", "currency")
+    )
+
 # DuckDB statements over the raw table stating what the roll-ups above return.
 _CLEAN_SQL = "SELECT * FROM txn_raw WHERE amount > 0"
 _LATENCY_US_SQL = "(epoch_us(processing_time) - epoch_us(event_time))"
@@ -267,3 +311,20 @@ HOURLY_METRICS_FOR_RANGE_SQL = f"""
 SELECT * FROM ({HOURLY_METRICS_SQL})
 WHERE hour >= TIMESTAMP '2026-03-10 00:00:00' AND hour < TIMESTAMP '2026-03-13 00:00:00'
 """
+
+LATE_DELAY_BANDS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS event_hour,
+       CASE WHEN {_LATENCY_US_SQL} < 0 THEN 'future'
+            WHEN {_LATENCY_US_SQL} <= 120000000 THEN 'on_time'
+            WHEN {_LATENCY_US_SQL} <= 300000000 THEN 'late_2_5_min'
+            WHEN {_LATENCY_US_SQL} <= 3600000000 THEN 'late_5_60_min'
+            ELSE 'late_over_1_hour' END AS delay_band,
+       count(*) AS rows, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM ({_CLEAN_SQL}) GROUP BY 1, 2
+"""
+
+CURRENCY_REVENUE_PER_DAY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_date, currency, count(*) AS rows,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM ({_CLEAN_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -135,6 +135,14 @@ def hours_touched_since(spark: SparkSession, root: str, since: dt.datetime = BAC
     return hourly.hours_touched_since(_clean(spark, root), since)
 
 
+def late_delay_bands(spark: SparkSession, root: str) -> DataFrame:
+    return hourly.late_delay_bands(_clean(spark, root))
+
+
+def currency_revenue_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return hourly.currency_revenue_per_day(_clean(spark, root))
+
+
 def approx_distinct_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_users_per_hour(_clean(spark, root))
 
@@ -228,6 +236,10 @@ def topic_hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
     return topic.topic_hourly_throughput(tables.messages(spark, root))
 
 
+def hourly_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    return topic.hourly_reject_rate(ingest.normalize_messages(tables.messages(spark, root)))
+
+
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
     return topic.duplicate_messages(tables.messages(spark, root))
 

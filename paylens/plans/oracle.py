@@ -22,6 +22,8 @@ SQL: dict[str, str] = {
     "latest_hours": hourly.LATEST_HOURS_SQL,
     "reconcile_hourly_counts": hourly.RECONCILE_HOURLY_COUNTS_SQL,
     "hourly_metrics_for_range": hourly.HOURLY_METRICS_FOR_RANGE_SQL,
+    "late_delay_bands": hourly.LATE_DELAY_BANDS_SQL,
+    "currency_revenue_per_day": hourly.CURRENCY_REVENUE_PER_DAY_SQL,
     "hourly_latency_percentiles": percentiles.HOURLY_LATENCY_PERCENTILES_SQL,
     "clean_row_count": checks.CLEAN_ROW_COUNT_SQL,
     "late_event_count": checks.LATE_EVENT_COUNT_SQL,

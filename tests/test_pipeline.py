@@ -149,3 +149,14 @@ def test_no_python_in_hot_plans(spark):
             if "Exchange SinglePartition" in line:
                 # Only the per-partition count table (one row per range partition) may be gathered.
                 assert "_pid" in lines[i + 1], (name, lines[i + 1])
+
+
+def test_reject_rate_adds_up_to_throughput(spark):
+    root = data_dir("odd")
+    rate = jobs.hourly_reject_rate(spark, root).groupBy("topic", "hour").agg(
+        F.sum("rejected").alias("rejected"), F.first("messages").alias("messages"), F.sum("reject_share").alias("share")
+    )
+    thr = jobs.topic_hourly_throughput(spark, root).filter(F.col("rejected") > 0)
+    got = {(r.topic, r.hour): (r.rejected, r.messages) for r in rate.collect()}
+    want = {(r.topic, r.hour): (r.rejected, r.messages) for r in thr.collect()}
+    assert got == want
