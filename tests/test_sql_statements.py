@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from paylens.plans import jobs, oracle
+from paylens.plans import jobs, statements
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -18,9 +18,9 @@ def duck(root):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(oracle.SQL))
+@pytest.mark.parametrize("name", sorted(statements.SQL))
 def test_query_matches_sql(spark, name, scale):
     root = data_dir(scale)
     actual = getattr(jobs, name)(spark, root).collect()
-    expected = duck(root).execute(oracle.SQL[name]).fetchall()
+    expected = duck(root).execute(statements.SQL[name]).fetchall()
     assert_same_rows(actual, expected)
