@@ -33,7 +33,11 @@ def late_breakdown(clean: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFr
 
 
 def late_events_detail(clean: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
-    """Every late clean row with its delay in seconds, longest delay first."""
+    """Every late clean row with its delay in seconds, longest delay first.
+
+    Ties are ordered by transaction id and event time so that the range
+    partitioning of the sort can split a large group of equal delays.
+    """
     return (
         clean.filter(later_than("event_time", "processing_time", late_seconds))
         .select(
@@ -42,7 +46,7 @@ def late_events_detail(clean: DataFrame, late_seconds: int = LATE_SECONDS) -> Da
             "processing_time",
             latency_seconds("event_time", "processing_time").alias("delay_seconds"),
         )
-        .orderBy(F.desc("delay_seconds"))
+        .orderBy(F.desc("delay_seconds"), "transaction_id", "event_time")
     )
 
 

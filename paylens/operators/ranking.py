@@ -48,7 +48,10 @@ def with_positions(df: DataFrame, group_cols: list[str], order_cols: list, num_p
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_n").over(whole).alias("_group_rows"),
     )
-    joined = numbered.withColumn("_pid", pid).join(stats, ["_pid", *group_cols])
+    # Without groups the count table has one row per range partition, a bound we
+    # chose, so it is broadcast; with groups adaptive execution decides.
+    small = F.broadcast(stats) if not group_cols else stats
+    joined = numbered.withColumn("_pid", pid).join(small, ["_pid", *group_cols])
     return joined.withColumn("_pos", F.col("_before") + (F.col("_rid") - F.col("_first")) + 1).drop(
         "_rid", "_pid", "_first", "_before"
     )

@@ -142,12 +142,13 @@ def hourly_reject_rate(normalized: DataFrame) -> DataFrame:
 def messages_after_commits(messages: DataFrame, commits: DataFrame, group: str = LOADER_GROUP) -> DataFrame:
     """Messages a consumer of ``group`` would read on restart: from each partition's committed offset on.
 
-    Partitions the group never committed are read from the start.  The
-    commit table has one row per partition, so the join is a broadcast
-    whenever adaptive execution sees it is small.
+    Partitions the group never committed are read from the start.  The last
+    commits hold one row per topic partition, a number fixed by the topic's
+    configuration and not by the data, so they are broadcast: a busy
+    partition is never gathered into one task by a shuffle join.
     """
     last = last_commits(commits, group).select("topic", "part_no", "committed_offset")
-    joined = messages.join(last, ["topic", "part_no"], "left")
+    joined = messages.join(F.broadcast(last), ["topic", "part_no"], "left")
     return joined.filter(
         F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))
     ).drop("committed_offset")

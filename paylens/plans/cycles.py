@@ -25,8 +25,12 @@ HOURLY_VIEW = "hourly_metrics"
 
 
 def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Messages at or after each partition's next offset; partitions never read start at the beginning."""
-    j = messages.join(offsets, ["topic", "part_no"], "left")
+    """Messages at or after each partition's next offset; partitions never read start at the beginning.
+
+    The offsets table has one row per topic partition (bounded by the topic's
+    configuration), so it is broadcast rather than shuffled against the messages.
+    """
+    j = messages.join(F.broadcast(offsets), ["topic", "part_no"], "left")
     return j.filter(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))).drop("next_offset")
 
 
