@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.timefns import hour_start, later_than, latency_seconds, minute_bucket_start
+from paylens.functions.timefns import hour_start, later_than, latency_seconds
 from paylens.schemas import CLEAN_FIELDS
 
 # Delay, in seconds, above which a clean transaction counts as late.
@@ -52,7 +52,3 @@ def clean_rows_light(raw: DataFrame) -> DataFrame:
     """Clean rows with only the hour bucket added; the cheap input of most roll-ups."""
     return filter_clean(raw).withColumn("event_hour", hour_start("event_time"))
 
-
-def ingest_window(ts_col: str = "processing_time", minutes: int = 5):
-    """Start of the ``minutes``-long ingest window holding ``ts_col``."""
-    return minute_bucket_start(ts_col, minutes)

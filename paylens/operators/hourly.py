@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.timefns import hour_start, later_than, minute_bucket_start, seconds_between, ntz_lit
-from paylens.operators.clean import LATE_SECONDS, clean_rows_light
+from paylens.operators.clean import LATE_SECONDS
 
 
 def _exact_mean(total, count):
@@ -186,10 +186,6 @@ def hourly_metrics_in_range(clean_table: DataFrame, start: dt.datetime, end: dt.
     return hourly_metrics(rows)
 
 
-def hourly_from_raw(raw: DataFrame) -> DataFrame:
-    """Hourly metrics straight from raw rows (clean filter applied)."""
-    return hourly_metrics(clean_rows_light(raw))
-
 
 
 # Delay bands of the lateness report, as (name, lower bound in seconds, upper bound); the
