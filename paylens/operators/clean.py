@@ -47,8 +47,3 @@ def clean_transactions(raw: DataFrame, late_seconds: int = LATE_SECONDS) -> Data
     c = with_latency(with_time_buckets(c), late_seconds)
     return c.select(*CLEAN_FIELDS)
 
-
-def clean_rows_light(raw: DataFrame) -> DataFrame:
-    """Clean rows with only the hour bucket added; the cheap input of most roll-ups."""
-    return filter_clean(raw).withColumn("event_hour", hour_start("event_time"))
-
