@@ -1,0 +1,79 @@
+"""Keyed tables kept as a log of per-batch changes.
+
+A streaming aggregate in update mode emits, per micro-batch, the new value
+of every key it changed.  Each batch's changes are written to their own
+folder ``batch=<n>`` (overwrite, so a replayed batch replaces itself), and
+the table is the newest change per key: a partial ``max_by`` aggregate over
+the log.  A write costs the number of changed keys, not the table size.
+
+``compact`` stores the current table as a snapshot ``snapshot/upto=<n>``;
+readers then take the newest complete snapshot plus the batches after it
+(the batch folders are a partition column, so older ones are pruned).
+Earlier folders are left in place; their retention is the store operator's
+decision.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paylens.sources import versioned
+
+_BATCH = "batch"
+
+
+def _log_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])
+
+
+def write_changes(rows: DataFrame, root: str, batch_id: int, schema: T.StructType) -> None:
+    """Record one batch's changed rows under its batch number."""
+    rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{root}/log/{_BATCH}={batch_id:012d}")
+
+
+def _snapshots(spark: SparkSession, root: str) -> list[int]:
+    fs, p, jvm = versioned._fs(spark, f"{root}/snapshot")
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[len("upto="):]))
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The table: per key (null is a key like any other), the newest recorded row."""
+    snaps = _snapshots(spark, root)
+    upto = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(f"{root}/snapshot/upto={upto}").withColumn(_BATCH, F.lit(upto).cast("long")))
+    fs, p, _ = versioned._fs(spark, f"{root}/log")
+    if fs.exists(p):
+        log = spark.read.schema(_log_schema(schema)).option("basePath", f"{root}/log").parquet(f"{root}/log/{_BATCH}=*")
+        parts.append(log.filter(F.col(_BATCH) > upto))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), _BATCH).alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_row").getField(c).alias(c) for c in schema.fieldNames()])
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> int | None:
+    """Store the current table as a snapshot of everything up to the newest batch; returns that batch."""
+    fs, p, _ = versioned._fs(spark, f"{root}/log")
+    if not fs.exists(p):
+        return None
+    newest = spark.read.schema(_log_schema(schema)).option("basePath", f"{root}/log").parquet(
+        f"{root}/log/{_BATCH}=*"
+    ).agg(F.max(_BATCH)).first()[0]
+    if newest is None:
+        return None
+    current = read_current(spark, root, keys, schema).checkpoint(eager=True)
+    current.write.mode("overwrite").parquet(f"{root}/snapshot/upto={newest}")
+    return int(newest)

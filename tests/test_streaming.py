@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens import schemas
 from paylens.session import new_work_dir
-from paylens.sources import topic_io, versioned
+from paylens.sources import changelog, topic_io, versioned
 from paylens.sources.store import Store
 from paylens.streaming import aggregates as A
 from paylens.streaming import ingest as SI
@@ -27,17 +27,25 @@ def test_late_event_updates_old_hour_across_restarts(spark):
     stream = lambda: spark.readStream.schema(schemas.RAW).parquet(f"{src}/*/part-*.parquet")
     raw_rows(spark, [(1, T0, T0 + dt.timedelta(seconds=30), "10.00"), (2, T0, T0 + dt.timedelta(minutes=5), "5.00")]).write.parquet(f"{src}/d1")
     A.stream_hourly_late_metrics(stream(), table, ckpt)
-    first = {r.event_hour: r for r in A.read_keyed(spark, table, A.LATE_STATE).collect()}
+    first = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
     assert first[T0].total_transactions == 2 and first[T0].late_transactions == 1
     # A three-day-late event for the same hour arrives in a later delivery.
     raw_rows(spark, [(3, T0 + dt.timedelta(minutes=1), T0 + dt.timedelta(days=3), "1.50")]).write.parquet(f"{src}/d2")
     A.stream_hourly_late_metrics(stream(), table, ckpt)
-    after = {r.event_hour: r for r in A.read_keyed(spark, table, A.LATE_STATE).collect()}
+    after = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
     assert after[T0].total_transactions == 3 and after[T0].late_transactions == 2
     assert after[T0].total_amount == Decimal("16.50")
-    versions = versioned.committed_versions(spark, table)
     A.stream_hourly_late_metrics(stream(), table, ckpt)
-    assert versioned.committed_versions(spark, table) == versions
+    again = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
+    assert again == after
+    # Compaction keeps the table as it is, and later batches still apply on top of it.
+    assert changelog.compact(spark, table, ["event_hour"], A.LATE_STATE) is not None
+    compacted = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
+    assert compacted == after
+    raw_rows(spark, [(4, T0, T0 + dt.timedelta(hours=1), "2.00")]).write.parquet(f"{src}/d3")
+    A.stream_hourly_late_metrics(stream(), table, ckpt)
+    final = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
+    assert final[T0].total_transactions == 4 and final[T0].late_transactions == 3
 
 
 def test_upsert_version_replay_is_idempotent(spark):
