@@ -127,18 +127,23 @@ def throughput_aggs():
 
 
 def hourly_reject_rate(normalized: DataFrame) -> DataFrame:
-    """Per topic, broker hour and reject reason: refused messages and their share of the hour's messages."""
-    rows = normalized.select("topic", hour_start("broker_time").alias("hour"), "reason")
-    totals = rows.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"))
-    rejects = (
-        rows.filter(F.col("reason").isNotNull())
-        .groupBy("topic", "hour", "reason")
-        .agg(F.count(F.lit(1)).alias("rejected"))
+    """Per topic, broker hour and reject reason: refused messages and their share of the hour's messages.
+
+    One aggregation counts every (hour, outcome) pair, accepted included; the
+    hour totals come from a window over those few rows per hour, so the
+    payloads are decoded once.
+    """
+    counts = normalized.groupBy("topic", hour_start("broker_time").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("rejected")
     )
-    return rejects.join(totals, ["topic", "hour"]).select(
-        "topic", "hour", "reason", "rejected", "messages", (F.col("rejected") / F.col("messages")).alias("reject_share")
+    per_hour = Window.partitionBy("topic", "hour")
+    return (
+        counts.withColumn("messages", F.sum("rejected").over(per_hour))
+        .filter(F.col("reason").isNotNull())
+        .select("topic", "hour", "reason", "rejected", "messages", (F.col("rejected") / F.col("messages")).alias("reject_share"))
     )
 
+
 def messages_after_commits(messages: DataFrame, commits: DataFrame, group: str = LOADER_GROUP) -> DataFrame:
     """Messages a consumer of ``group`` would read on restart: from each partition's committed offset on.
 
