@@ -30,13 +30,13 @@ def rolling_average(clean: DataFrame, preceding: int = 500, block_rows: int = 1_
         raise ValueError("block_rows must exceed preceding")
     frame = preceding + 1
     pos = with_positions(clean.select(*ORDER), [], ORDER).drop("_group_rows")
-    pos = pos.withColumn("_block", F.floor((F.col("_pos") - 1) / block_rows))
-    # The last `preceding` rows of each block are copied into the next block as a halo.
-    halo = pos.filter(F.pmod(F.col("_pos") - 1, F.lit(block_rows)) >= block_rows - preceding).withColumn(
-        "_block", F.col("_block") + 1
-    )
-    rows = pos.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
-    rows = rows.repartitionByRange("_block")
+    home = F.floor((F.col("_pos") - 1) / block_rows)
+    # The last `preceding` rows of each block are also sent to the next block as its halo;
+    # one pass emits both copies.
+    tail = F.pmod(F.col("_pos") - 1, F.lit(block_rows)) >= block_rows - preceding
+    blocks = F.when(tail, F.array(home, home + 1)).otherwise(F.array(home))
+    rows = pos.select(*ORDER, "_pos", home.alias("_home"), F.explode(blocks).alias("_block"))
+    rows = rows.withColumn("_halo", F.col("_block") != F.col("_home")).drop("_home").repartitionByRange("_block")
     w = Window.partitionBy("_block").orderBy("_pos")
     running = F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0))
     staged = rows.withColumn("_run", running)

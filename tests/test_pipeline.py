@@ -159,3 +159,43 @@ def test_reject_rate_adds_up_to_throughput(spark):
     got = {(r.topic, r.hour): (r.rejected, r.messages) for r in rate.collect()}
     want = {(r.topic, r.hour): (r.rejected, r.messages) for r in thr.collect()}
     assert got == want
+
+
+def test_rolling_mean_across_many_blocks(spark):
+    # Small blocks force every frame near a block start to use the halo rows of the previous block.
+    import duckdb
+
+    from paylens.operators import rolling
+
+    root = data_dir("sf0.01")
+    got = rolling.rolling_average(filter_clean(tables.raw(spark, root)), 500, block_rows=700).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW txn_raw AS SELECT * FROM read_parquet('{root}/txn_raw.parquet')")
+    assert_same_rows(got, con.execute(rolling.ROLLING_AVERAGE_SQL).fetchall())
+    # The output comes back in time order.
+    keys = [(r.event_time, r.transaction_id, r.amount) for r in got]
+    assert keys == sorted(keys)
+
+
+def test_exact_percentiles_of_one_hot_hour(spark):
+    # One made-up hour holding every row: the group spans all range partitions.
+    import math
+    import random
+
+    from paylens.operators import percentiles
+
+    rnd = random.Random(7)
+    lat = [rnd.randint(-5_000_000, 400_000_000) for _ in range(5000)]
+    t0 = dt.datetime(2026, 3, 1, 10, 0)
+    rows = [(i, i, 1, D("1.00"), "EUR", "S", t0, t0 + dt.timedelta(microseconds=us), False) for i, us in enumerate(lat)]
+    raw = spark.createDataFrame(rows, schemas.RAW)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = percentiles.hourly_latency_percentiles(filter_clean(raw)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    s = sorted(lat)
+    want = {p: s[max(math.ceil(p * len(s) / 100), 1) - 1] / 1e6 for p in (50, 95, 99)}
+    assert len(got) == 1 and got[0].transaction_count == 5000
+    assert (got[0].p50, got[0].p95, got[0].p99) == (want[50], want[95], want[99])
