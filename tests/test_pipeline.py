@@ -199,3 +199,14 @@ def test_exact_percentiles_of_one_hot_hour(spark):
     want = {p: s[max(math.ceil(p * len(s) / 100), 1) - 1] / 1e6 for p in (50, 95, 99)}
     assert len(got) == 1 and got[0].transaction_count == 5000
     assert (got[0].p50, got[0].p95, got[0].p99) == (want[50], want[95], want[99])
+
+
+def test_rolling_frame_width(spark):
+    # Made-up amounts 1 to 503 in time order, crossing midnight.
+    from paylens.operators import rolling
+
+    t0 = dt.datetime(2026, 3, 1, 23, 55)
+    rows = [(i, i, 1, D(i), "EUR", "S", t0 + dt.timedelta(seconds=i), t0 + dt.timedelta(seconds=i), False) for i in range(1, 504)]
+    got = rolling.rolling_average(filter_clean(spark.createDataFrame(rows, schemas.RAW)), 500, block_rows=600).collect()
+    by_id = {r.transaction_id: r.rolling_avg_5 for r in got}
+    assert (by_id[1], by_id[501], by_id[502], by_id[503]) == (1.0, 251.0, 252.0, 253.0)
