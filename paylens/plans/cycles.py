@@ -18,7 +18,7 @@ from paylens.operators import documents as D
 from paylens.operators.clean import clean_transactions
 from paylens.operators.hourly import hourly_metrics
 from paylens.operators.ingest import normalize_messages
-from paylens.sources import versioned
+from paylens.sources import datetable, versioned
 from paylens.sources.store import Store, advance_offsets, committed_load, read_offsets, read_raw_rows, write_load
 
 HOURLY_VIEW = "hourly_metrics"
@@ -72,41 +72,29 @@ def clean_layout(clean: DataFrame) -> DataFrame:
 
 def rebuild_clean(raw: DataFrame, store: Store) -> int:
     """Replace the whole clean table from ``raw``; readers switch to the new version only once it is complete."""
-    return versioned.write_version(clean_layout(clean_transactions(raw)), store.clean, partition_by=["event_date"])
+    return datetable.write_full(clean_layout(clean_transactions(raw)), store.clean)
 
 
 def read_clean(spark: SparkSession, store: Store) -> DataFrame:
     """The current clean table, columns in their documented order."""
-    return versioned.read_version(spark, store.clean, schemas.CLEAN).select(*schemas.CLEAN_FIELDS)
+    return datetable.read(spark, store.clean, schemas.CLEAN).select(*schemas.CLEAN_FIELDS)
 
 
 def refresh_clean_dates(spark: SparkSession, new_raw: DataFrame, store: Store) -> list:
     """Fold new raw rows into the clean table by rewriting only the event dates they touch.
 
-    Partitions of other dates are left as they are; the touched dates are
-    rebuilt as the old rows of those dates plus the new clean rows, staged
-    through a checkpoint (the job reads and overwrites the same folders)
-    and written with dynamic partition overwrite.  Returns the dates
-    rewritten.  The list of touched dates is one value per calendar day, so
-    collecting it to plan the rewrite is bounded by the time span.
+    The touched dates are rebuilt as their current rows plus the new clean
+    rows and published together as one new version (see
+    ``sources.datetable``): readers see all of them or none, and the other
+    dates stay where they are.  Returns the dates rewritten; the list holds
+    one value per calendar day, so collecting it is bounded by the time span.
     """
     new_clean = clean_transactions(new_raw)
     dates = [r["event_date"] for r in new_clean.select("event_date").distinct().collect()]
     if not dates:
         return []
-    version = versioned.current_version(spark, store.clean)
-    if version is None:
-        rebuild_clean(new_raw, store)
-        return dates
-    path = versioned.version_path(store.clean, version)
     old = read_clean(spark, store).filter(F.col("event_date").isin(dates))
-    merged = clean_layout(old.unionByName(new_clean)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    datetable.write_dates(clean_layout(old.unionByName(new_clean)), store.clean)
     return dates
 
 

@@ -210,3 +210,19 @@ def test_rolling_frame_width(spark):
     got = rolling.rolling_average(filter_clean(spark.createDataFrame(rows, schemas.RAW)), 500, block_rows=600).collect()
     by_id = {r.transaction_id: r.rolling_avg_5 for r in got}
     assert (by_id[1], by_id[501], by_id[502], by_id[503]) == (1.0, 251.0, 252.0, 253.0)
+
+
+def test_refresh_rewrites_only_touched_dates(spark):
+    from paylens.sources import datetable
+
+    raw = tables.raw(spark, data_dir(ROOT))
+    store = Store(new_work_dir(spark, "t-refresh"))
+    cut = dt.datetime(2026, 3, 25)
+    cycles.rebuild_clean(raw.filter(F.col("processing_time") < cut), store)
+    later = raw.filter(F.col("processing_time") >= cut)
+    touched = cycles.refresh_clean_dates(spark, later, store)
+    versions = datetable._committed(spark, store.clean)
+    assert [(v, full) for v, full, _ in versions] == [(2, False), (1, True)]
+    assert sorted(versions[0][2]) == sorted(f"event_date={d}" for d in touched)
+    assert len(versions[1][2]) > len(touched)
+    assert_same_rows(cycles.read_clean(spark, store).collect(), jobs.rebuild_clean_table(spark, data_dir(ROOT)).collect())
