@@ -81,3 +81,20 @@ def test_stream_ingest_resumes_and_idles(spark):
     raw = SI.read_stream_raw(spark, store)
     assert sorted(r.msg_offset for r in raw.collect()) == [1, 3, 4]
     assert SI.read_stream_quarantine(spark, store).filter(F.col("reason") == "malformed").count() == 1
+
+
+def test_kafka_rows_map_to_message_columns(spark):
+    # Made-up rows shaped like Spark's Kafka source output; the session runs in Europe/Paris.
+    kafka = spark.createDataFrame(
+        [(None, b'{"a": 1}', "transactions", 3, 42, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestampType int",
+    ).withColumn("timestamp", F.lit("2026-03-29T00:30:00+00:00").cast("timestamp"))
+    row = topic_io.from_kafka_columns(kafka).first()
+    assert row.asDict() == {
+        "part_no": 3,
+        "msg_offset": 42,
+        "broker_time": dt.datetime(2026, 3, 29, 0, 30),
+        "topic": "transactions",
+        "msg_key": None,
+        "payload": bytearray(b'{"a": 1}'),
+    }
