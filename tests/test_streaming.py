@@ -48,6 +48,25 @@ def test_late_event_updates_old_hour_across_restarts(spark):
     assert final[T0].total_transactions == 4 and final[T0].late_transactions == 3
 
 
+def test_change_log_with_frequent_snapshots(spark):
+    work = new_work_dir(spark, "t-stream-compact")
+    src, table, ckpt = f"{work}/src", f"{work}/table", f"{work}/ckpt"
+    for k in range(4):
+        t = T0 + dt.timedelta(hours=k % 2)
+        raw_rows(spark, [(k, t, t + dt.timedelta(minutes=k), "1.00")]).write.parquet(f"{src}/d{k}")
+    stream = spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", "1").parquet(f"{src}/*/part-*.parquet")
+    late = F.col("processing_time") - F.col("event_time") > F.expr("INTERVAL 120 SECONDS")
+    updates = stream.groupBy(F.col("event_time").alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
+        F.count_if(late).alias("late_transactions"),
+    ).withColumn("late_ratio", F.col("late_transactions") / F.col("total_transactions"))
+    A.upsert_stream(updates, table, ["event_hour"], A.LATE_STATE, ckpt, compact_every=2)
+    got = {r.event_hour: (r.total_transactions, r.late_transactions) for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
+    assert got == {T0: (2, 0), T0 + dt.timedelta(hours=1): (2, 1)}  # 120 s exactly is not late
+    assert changelog._snapshots(spark, table)
+
+
 def test_upsert_version_replay_is_idempotent(spark):
     root = new_work_dir(spark, "t-upsert")
     schema = A.REASON_STATE
