@@ -40,7 +40,8 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise leave most cores idle.  A large table already
     has far more splits than cores and is returned unchanged (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale of the test tables, under TEST_DATA_DIR; skips the test if it is absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
