@@ -18,9 +18,10 @@ Readers only see loads whose offsets were committed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,8 +83,8 @@ ACCEPTED, REJECTED = "accepted", "rejected"
 def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
     """Write one load of normalized messages in a single pass; returns its counts.
 
-    The counts are read back from the written files (row counts only), so
-    the decoding runs once and needs no cache.
+    The counts are observed while the rows are written (metrics of
+    successful tasks only), so the decoding runs once and needs no cache.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     rows = normalized.select(
@@ -93,11 +94,15 @@ def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
         *schemas.RAW_FIELDS,
         outcome.alias("outcome"),
     )
+    seen = Observation(f"load-{uuid.uuid4().hex}")
+    rows = rows.observe(
+        seen,
+        F.count(F.lit(1)).alias("messages_read"),
+        F.count_if(F.col("outcome") == ACCEPTED).alias("rows_stored"),
+        F.count_if(F.col("outcome") == REJECTED).alias("rows_rejected"),
+    )
     rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    spark = normalized.sparkSession
-    counts = dict(spark.read.schema(LOAD_SCHEMA).parquet(path).groupBy("outcome").count().collect())
-    stored, rejected = int(counts.get(ACCEPTED, 0)), int(counts.get(REJECTED, 0))
-    return {"messages_read": stored + rejected, "rows_stored": stored, "rows_rejected": rejected}
+    return {k: int(v or 0) for k, v in seen.get.items()}
 
 
 def read_load_rows(spark: SparkSession, store: Store, committed_only: int | None = None) -> DataFrame:

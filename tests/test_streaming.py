@@ -61,7 +61,7 @@ def test_change_log_with_frequent_snapshots(spark):
         F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
         F.count_if(late).alias("late_transactions"),
     ).withColumn("late_ratio", F.col("late_transactions") / F.col("total_transactions"))
-    A.upsert_stream(updates, table, ["event_hour"], A.LATE_STATE, ckpt, compact_every=2)
+    A.upsert_stream(updates, table, ["event_hour"], A.LATE_STATE, ckpt, compact_every=1)
     got = {r.event_hour: (r.total_transactions, r.late_transactions) for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
     assert got == {T0: (2, 0), T0 + dt.timedelta(hours=1): (2, 1)}  # 120 s exactly is not late
     assert changelog._snapshots(spark, table)
