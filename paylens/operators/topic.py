@@ -91,9 +91,11 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
         keyed.groupBy("topic", "_h", "_len").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).drop("_c")
     )
     repeats = keyed.join(candidates, ["topic", "_h", "_len"], "left_semi")
+    # The set of partitions per payload is bounded by the topic's partition count,
+    # so it is collected in the same aggregate instead of a second distinct pass.
     g = repeats.groupBy("topic", "payload").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("part_no").alias("partitions"),
+        F.size(F.collect_set("part_no")).cast("bigint").alias("partitions"),
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
     )
