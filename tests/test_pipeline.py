@@ -89,6 +89,7 @@ def test_publish_round_trip(spark):
 
 
 def test_export_upsert_and_empty(spark):
+    # Made-up hourly rows for three hours, exported in two overlapping runs.
     store = Store(new_work_dir(spark, "t-export"))
     schema = "hour timestamp_ntz, transaction_count bigint, total_amount decimal(20,2), avg_amount double"
     h = lambda rows: spark.createDataFrame(rows, schema)
@@ -103,6 +104,7 @@ def test_export_upsert_and_empty(spark):
 
 
 def test_histogram_gap_and_last_value(spark):
+    # A made-up write log: three writes of hour 10 (the newest without an amount), none of hour 11.
     rows = [
         ("2026-01-01T10:00:00", 1, "2026-01-01T10:30:00", "2026-01-01T10:00:00", 1, 10.0, 10.0),
         ("2026-01-01T10:00:00", 2, "2026-01-01T11:00:00", "2026-01-01T10:00:00", 2, 20.0, 10.0),
@@ -115,6 +117,7 @@ def test_histogram_gap_and_last_value(spark):
 
 
 def test_hour_edge_and_dst_day(spark):
+    # Two made-up events either side of an hour boundary on a daylight-saving day in Paris.
     raw = spark.createDataFrame(
         [
             (1, 1, 1, D(1), "EUR", "S", dt.datetime(2026, 3, 29, 1, 59, 59, 999999), dt.datetime(2026, 3, 29, 2, 0), False),
