@@ -240,6 +240,10 @@ def hourly_reject_rate(spark: SparkSession, root: str) -> DataFrame:
     return topic.hourly_reject_rate(ingest.normalize_messages(tables.messages(spark, root)))
 
 
+def reject_reason_samples(spark: SparkSession, root: str) -> DataFrame:
+    return topic.reject_reason_samples(ingest.normalize_messages(tables.messages(spark, root)))
+
+
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
     return topic.duplicate_messages(tables.messages(spark, root))
 

@@ -67,3 +67,24 @@ def test_since_group_commit_and_replay(spark):
 def test_run_counts_add_up(spark):
     r = jobs.ingest_run_counts(spark, data_dir(ROOT)).first()
     assert r.messages_read == len(_messages(spark)) == r.rows_stored + r.rows_rejected
+
+
+def test_reject_samples_are_rejects_and_bounded(spark):
+    root = data_dir(ROOT)
+    samples = jobs.reject_reason_samples(spark, root).collect()
+    rejected = {
+        (m.topic, m.part_no, m.msg_offset): ingest_rules.normalize(m.payload, m.broker_time)[0]
+        for m in _messages(spark)
+    }
+    groups = collections.Counter()
+    for s in samples:
+        assert rejected[(s.topic, s.part_no, s.msg_offset)] == s.reason
+        groups[(s.reason, s.hour)] += 1
+    assert groups and max(groups.values()) <= 3
+    per_group = collections.Counter(
+        (reason, _hour(m.broker_time)) for m in _messages(spark)
+        if (reason := rejected[(m.topic, m.part_no, m.msg_offset)]) is not None
+    )
+    # Every reason-hour with rejects gets at least one and at most min(3, n) examples.
+    assert set(groups) == set(per_group)
+    assert all(1 <= groups[g] <= min(3, n) for g, n in per_group.items())
