@@ -229,3 +229,11 @@ def test_refresh_rewrites_only_touched_dates(spark):
     assert sorted(versions[0][2]) == sorted(f"event_date={d}" for d in touched)
     assert len(versions[1][2]) > len(touched)
     assert_same_rows(cycles.read_clean(spark, store).collect(), jobs.rebuild_clean_table(spark, data_dir(ROOT)).collect())
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    plan = jobs.hourly_metrics(spark, data_dir(ROOT))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(amount), IsNotNull(event_time), GreaterThan(amount,0.00)]" in plan
+    assert "ReadSchema: struct<amount:decimal(10,2),event_time:timestamp_ntz>" in plan
+    # Partial aggregation before the only shuffle.
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_sum(amount" in plan
