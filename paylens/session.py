@@ -13,19 +13,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session with no
-    such setting gets a fresh folder of its own; on a cluster the setting
-    must name storage every executor can reach.
+    It is read from ``spark.checkpoint.dir``, or else from the folder given to
+    ``setCheckpointDir``.  Only a local session with neither gets a fresh
+    folder of its own; on a cluster the folder must be storage that every
+    executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="paylens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+        if not spark.conf.get(CHECKPOINT_CONF, None):
+            root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
