@@ -9,8 +9,9 @@ from pathlib import Path
 REPO = str(Path(__file__).resolve().parent.parent)
 
 
-def run(code: str) -> str:
-    env = os.environ | {"PYTHONPATH": REPO}
+def run(code: str, conf_dir: Path) -> str:
+    """The last line the code prints, in a process with no Spark defaults."""
+    env = os.environ | {"PYTHONPATH": REPO, "SPARK_CONF_DIR": str(conf_dir)}
     done = subprocess.run(
         [sys.executable, "-c", textwrap.dedent(code)], env=env, capture_output=True, text=True, timeout=300
     )
@@ -18,14 +19,14 @@ def run(code: str) -> str:
     return done.stdout.strip().splitlines()[-1]
 
 
-def test_a_writing_job_runs_in_a_session_without_a_checkpoint_folder():
+def test_a_writing_job_runs_in_a_session_without_a_checkpoint_folder(tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     stored = run(f"""
         from paylens.plans import jobs
         from paylens.session import local_session
         spark = local_session(2)
         print(jobs.ingest_messages_batch(spark, {root!r}).count())
-    """)
+    """, tmp_path)
     assert int(stored) > 0
 
 
@@ -36,5 +37,5 @@ def test_a_folder_given_to_set_checkpoint_dir_is_used(tmp_path):
         spark.sparkContext.setCheckpointDir({str(tmp_path)!r})
         assert checkpoint_root(spark) == checkpoint_root(spark)
         print(checkpoint_root(spark))
-    """)
+    """, tmp_path)
     assert str(tmp_path) in used
