@@ -101,7 +101,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
             while low < high:
                 cut = min(low + limit, high)
                 while cut < high:  # on to the next white space
-                    gaps = np.flatnonzero(WHITE[data[cut : cut + limit]])
+                    gaps = np.flatnonzero(WHITE[data[cut : min(cut + limit, high)]])
                     cut = cut + int(gaps[0]) if len(gaps) else min(cut + limit, high)
                     if len(gaps):
                         break
