@@ -6,13 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.session import checkpoint_root
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder and go on from there, with no lineage behind it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from paylens.llm.tables import cut
 
 
 def forest(left: np.ndarray, right: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

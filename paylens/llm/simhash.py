@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.graph import components, cut, forest
+from paylens.llm.graph import components, forest
+from paylens.llm.tables import cut
 from paylens.llm.words import slices
 from paylens.sources.tables import read_table
 

@@ -98,6 +98,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
             yield _slice(data, at[row : until + 1], np.arange(row, until), True, True)
         else:
             low, high = int(at[row]), int(at[row + 1])
+            while high > low and WHITE[data[high - 1]]:  # so that every part holds a word
+                ahead = ~WHITE[data[max(low, high - limit) : high]]
+                high = max(low, high - limit) + (int(np.flatnonzero(ahead)[-1]) + 1 if ahead.any() else 0)
+            if low == high:
+                yield _slice(data, np.array([low, low]), np.array([row]), True, True)
             while low < high:
                 cut = min(low + limit, high)
                 while cut < high:  # on to the next white space
