@@ -16,6 +16,8 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: Every ASCII character but letters and digits parts words, for texts compared without punctuation.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -86,7 +88,20 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at.astype(np.int64), np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
+def whole_texts(texts: pa.Array, parting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, hash and line of the words of some whole texts at a time; lines count on from text to text."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    lines = 0
+    for part in slices(texts, parting=parting):
+        line = lines + np.cumsum(part.text == 10)
+        held.append((part.row, part.hashes(), line[part.start] if len(line) else part.row))
+        lines = int(line[-1]) if len(line) else lines
+        if part.last:
+            yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+            held = []
+
+
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, parting: np.ndarray = WHITE) -> Iterator[Slice]:
     """Cut a column into slices of about ``limit`` bytes; a longer text is cut between words."""
     if not len(texts):
         return
@@ -95,14 +110,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     while row < len(texts):
         until = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
         if at[until] - at[row] <= limit:
-            yield _slice(data, at[row : until + 1], np.arange(row, until), True, True)
+            yield _slice(data, at[row : until + 1], np.arange(row, until), True, True, parting)
         else:
             low, high = int(at[row]), int(at[row + 1])
             while high > low and WHITE[data[high - 1]]:  # so that every part holds a word
                 ahead = ~WHITE[data[max(low, high - limit) : high]]
                 high = max(low, high - limit) + (int(np.flatnonzero(ahead)[-1]) + 1 if ahead.any() else 0)
             if low == high:
-                yield _slice(data, np.array([low, low]), np.array([row]), True, True)
+                yield _slice(data, np.array([low, low]), np.array([row]), True, True, parting)
             while low < high:
                 cut = min(low + limit, high)
                 while cut < high:  # on to the next white space
@@ -110,15 +125,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
                     cut = cut + int(gaps[0]) if len(gaps) else min(cut + limit, high)
                     if len(gaps):
                         break
-                yield _slice(data, np.array([low, cut]), np.array([row]), low == at[row], cut == high)
+                yield _slice(data, np.array([low, cut]), np.array([row]), bool(low == at[row]), cut == high, parting)
                 low = cut
         row = until
 
 
-def _slice(data: np.ndarray, at: np.ndarray, rows: np.ndarray, first: bool, last: bool) -> Slice:
+def _slice(data: np.ndarray, at: np.ndarray, rows: np.ndarray, first: bool, last: bool, parting: np.ndarray) -> Slice:
     text = LOWER[data[at[0] : at[-1]]]
     at = at - at[0]
-    inside = ~WHITE[text]
+    inside = ~parting[text]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = at[:-1][at[:-1] < at[1:]]

@@ -11,6 +11,7 @@ import pytest
 
 from paylens.llm import pitman_yor
 from paylens.llm.words import slices
+from tests.conftest import data_dir
 
 
 def words(text):
@@ -38,7 +39,10 @@ def test_base_scores_and_counts_match_a_plain_count(spark, texts, monkeypatch):
         assert got[i].n_known == sum(seen[t] > 0 for t in tokens)
         assert got[i].train_tokens == seen.total()
         assert got[i].base_score == pytest.approx(sum(math.log10((seen[t] + 0.1) / least) for t in tokens))
-    held_out = [got[i] for i, _, train, _ in rows if not train]
+
+
+def test_held_out_documents_are_likelier_than_by_word_frequencies(spark):
+    held_out = pitman_yor.document_scores(spark, data_dir("sf0.01")).where("held_out").collect()
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
