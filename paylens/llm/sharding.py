@@ -15,7 +15,7 @@ WHOLE_SHARE = 0.05
 #: A unit's place on an axis: its metadata, then its text's hash, then its part of a large group of copies.
 AXIS_BITS, HASH_BITS, PART_BITS = 20, 28, 12
 DIGIT_BITS = 12
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 10_000
 
 
 def _number(column: str, kind: str) -> Column:
@@ -30,7 +30,8 @@ def _medians(units: DataFrame) -> DataFrame:
 
     The axis is the one along which the node is widest.  Its weighted median
     is found digit by digit, from counts of bytes for each value of a digit,
-    so no node's rows meet in one task.
+    so no node's rows meet in one task.  There are fewer nodes than shards,
+    and their few numbers are sent to every task.
     """
     axes = len(units.schema["axes"].dataType.fields)
     width = [F.max(f"axes._{i}") - F.min(f"axes._{i}") for i in range(axes)]
@@ -42,7 +43,7 @@ def _medians(units: DataFrame) -> DataFrame:
     for shift in range(AXIS_BITS + HASH_BITS + PART_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
         place = _place(axes)
         digits = (
-            units.select("lo", "weight", "axes").join(state, "lo")
+            units.select("lo", "weight", "axes").join(F.broadcast(state), "lo")
             .where(F.shiftright(place, shift + DIGIT_BITS) == F.col("place"))
             .groupBy(*held, F.shiftright(place, shift).alias("place")).agg(F.sum("weight").alias("weight"))
         )
@@ -104,7 +105,7 @@ def shard(documents: DataFrame, shards: int, dimensions: list[str]) -> DataFrame
     for _ in range(ceil(log2(shards))):
         middle = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("int")
         right = F.coalesce(_place(len(dimensions)) >= F.col("right"), F.lit(False))
-        units = units.join(_medians(units), "lo", "left").select(
+        units = units.join(F.broadcast(_medians(units)), "lo", "left").select(
             "key", "part", "weight", "axes",
             F.when(right, middle).otherwise(F.col("lo")).alias("lo"),
             F.when(F.col("right").isNotNull() & ~right, middle).otherwise(F.col("hi")).alias("hi"),
