@@ -12,7 +12,7 @@ from paylens.llm.tables import cut
 from paylens.sources.tables import read_table
 
 SEED = 17
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 5_000
 #: Sources up to this number are sent to every task (a few MB); more are joined by a shuffle.
 SENT_SOURCES = 50_000
 
