@@ -38,6 +38,14 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
 _NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# JSON values as written: strings, numbers and words, and containers nested up to eight deep.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CONTAINER = r"[\[{][^\[\]{}]*+[\]}]"
+for _ in range(8):
+    _CONTAINER = r"[\[{](?:[^\[\]{}\"]++|" + _STRING + "|" + _CONTAINER + r")*+[\]}]"
+_VALUE = "(?:" + _STRING + r"|[^\s,\[\]{}\"]++|" + _CONTAINER + ")"
+_MEMBERS = r"^\s*+\{\s*+(?:" + _STRING + r"\s*+:\s*+" + _VALUE + r"\s*+,\s*+)*"
+
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 AMOUNT_LIMIT = 100000000  # NUMERIC(10,2): the absolute amount must stay below this
@@ -49,13 +57,14 @@ def payload_text(payload: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """Top-level JSON object as ``map<string,variant>``; null for anything that is not one object.
+    """Top-level JSON object as ``map<string,variant>``; null for anything that is not exactly one object.
 
-    Spark's reader stops after the first value, so text after the closing
-    brace is checked separately.
+    Spark's reader stops after the first value, so the text is read as the
+    first element of an array, which a known second element must close.
     """
-    parsed = F.from_json(text, "map<string,variant>", JSON_OPTIONS)
-    return F.when(text.rlike(r"\}\s*$"), parsed)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":1}]')), "array<map<string,variant>>", JSON_OPTIONS)
+    whole = (F.size(parsed) == 2) & parsed[0].isNotNull() & F.map_contains_key(parsed[1], "end")
+    return F.when(whole, parsed[0])
 
 
 @dataclass(frozen=True)
@@ -69,7 +78,8 @@ class FieldValue:
 
 def field_parts(obj: Column, name: str) -> dict[str, Column]:
     """Columns that are computed once per field: presence, variant value, variant type name and plain text."""
-    value = F.try_element_at(obj, F.lit(name))
+    fields = F.filter(F.map_entries(obj), lambda entry: entry["key"] == name)
+    value = F.try_element_at(fields, F.lit(-1))["value"]  # of a repeated key, the last counts
     return {
         "present": F.map_contains_key(obj, F.lit(name)),
         "value": value,
@@ -82,9 +92,8 @@ def field_value(text: Column, name: str, present: Column, value: Column, vtype:
     """Classify a top-level field of a parsed payload and render it as text.
 
     Takes the columns of ``field_parts``.  Strings give their unescaped
-    content, numbers their JSON text as written (recovered from the payload
-    when Spark would re-format it), booleans ``true``/``false``, objects and
-    arrays their JSON text.
+    content, numbers, objects and arrays their JSON text as written, booleans
+    ``true``/``false``.
     """
     kind = (
         F.when(~present, F.lit(ABSENT))
@@ -95,16 +104,11 @@ def field_value(text: Column, name: str, present: Column, value: Column, vtype:
         .when(vtype.isin("DOUBLE", "FLOAT") | vtype.startswith("DECIMAL"), F.lit(FLOAT))
         .otherwise(F.lit(OTHER))
     )
-    # Spark re-formats floating point numbers (4.328800e2 becomes 432.88);
-    # take the literal from the payload when it denotes the same number.
-    raw = F.regexp_extract(
-        text, '"' + name + r'"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity)\s*[,}]', 1
-    )
-    raw_ok = (raw != "") & (raw.try_cast("double") == value.try_cast("double"))
+    # Spark re-formats numbers and containers (1.50 becomes 1.5), so their text is taken from the payload.
+    raw = F.regexp_extract(text, _MEMBERS + '"' + name + r'"\s*+:\s*+(' + _VALUE + ")", 1)
     rendered = (
         F.when(kind.isin(ABSENT, NULL), F.lit(None).cast("string"))
-        .when(kind == FLOAT, F.when(raw_ok, raw).otherwise(as_text))
-        .when(kind == OTHER, F.to_json(value))
+        .when(kind.isin(FLOAT, OTHER) & value.isNotNull(), F.coalesce(F.nullif(raw, F.lit("")), as_text))
         .otherwise(as_text)
     )
     return FieldValue(kind=kind, text=rendered, value=value)
@@ -167,13 +171,12 @@ def to_amount(kind: Column, text: Column, value: Column) -> Converted:
 
 
 def status_value(f: FieldValue) -> Column:
-    """Status text; absent, null, empty, zero, false and empty containers become ``UNKNOWN``."""
+    """Status text; absent, null, empty, zero and false become ``UNKNOWN``."""
     falsy = (
         f.kind.isin(ABSENT, NULL)
         | ((f.kind == STRING) & (f.text == ""))
         | ((f.kind == BOOL) & (f.text == "false"))
         | (f.kind.isin(INT, FLOAT) & (f.value.try_cast("double") == 0))
-        | ((f.kind == OTHER) & f.text.isin("{}", "[]"))
     )
     return F.when(falsy, F.lit("UNKNOWN")).otherwise(f.text)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, optionally followed by T or a space and an
 # hour, minutes, seconds and a 3- or 6-digit fraction (ISO-8601 without zone).
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d{3}(\d{3})?)?)?)?)?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d{3}(\d{3})?)?)?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ from paylens.functions.timefns import hour_start, seconds_between
 
 # Sketch settings chosen well inside the error each report promises.
 DISTINCT_USERS_LG_K = 12  # relative error about 1.6%; promise: within 5% per hour
-DISTINCT_IDS_LG_K = 14  # relative error about 0.8%; promise: within 2% overall
+DISTINCT_IDS_LG_K = 17  # relative error about 0.3%; promise: within 2% overall
 PERCENTILE_ACCURACY = 10000  # rank error about n / 10000; promise: n / 100 + 1
 
 

@@ -179,7 +179,7 @@ def hourly_metrics_in_range(clean_table: DataFrame, start: dt.datetime, end: dt.
     e = ntz_lit(end)
     rows = clean_table.filter(
         (F.col("event_date") >= F.lit(start.date()))
-        & (F.col("event_date") <= F.lit(end.date()))
+        & (F.col("event_date") <= F.lit((end - dt.timedelta(microseconds=1)).date()))
         & (F.col("event_hour") >= s)
         & (F.col("event_hour") < e)
     )

@@ -146,37 +146,19 @@ def hourly_reject_rate(normalized: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason_samples(normalized: DataFrame, per_group: int = 3, buckets: int = 64) -> DataFrame:
+def reject_reason_samples(normalized: DataFrame, per_group: int = 3) -> DataFrame:
     """Up to ``per_group`` example rejected messages per reason and broker hour, for triage.
 
-    The sample is deterministic (smallest hash of the message key) and
-    bounded: a first aggregate keeps one candidate per hash bucket, so a
-    reason-hour with millions of rejects reaches the final ranking as at
-    most ``buckets`` rows.
+    The sample is deterministic (smallest hash of the message key).  Spark
+    limits each task's rows of a group before the shuffle, so a reason-hour
+    with millions of rejects does not meet in one task.
     """
-    rejects = normalized.filter(F.col("reason").isNotNull()).select(
-        "reason",
-        hour_start("broker_time").alias("hour"),
-        F.xxhash64("topic", "part_no", "msg_offset").alias("_h"),
-        F.struct("topic", "part_no", "msg_offset", "payload").alias("_msg"),
-    )
-    candidates = rejects.groupBy("reason", "hour", F.pmod(F.col("_h"), F.lit(buckets)).alias("_b")).agg(
-        F.min("_h").alias("_h"), F.min_by("_msg", "_h").alias("_msg")
-    )
-    rank = F.row_number().over(Window.partitionBy("reason", "hour").orderBy("_h", "_b"))
-    return (
-        candidates.withColumn("sample_rank", rank)
-        .filter(F.col("sample_rank") <= per_group)
-        .select(
-            "reason",
-            "hour",
-            "sample_rank",
-            F.col("_msg.topic").alias("topic"),
-            F.col("_msg.part_no").alias("part_no"),
-            F.col("_msg.msg_offset").alias("msg_offset"),
-            F.col("_msg.payload").alias("payload"),
-        )
-    )
+    key = ["topic", "part_no", "msg_offset"]
+    rejects = normalized.filter(F.col("reason").isNotNull()).withColumn("hour", hour_start("broker_time"))
+    order = Window.partitionBy("reason", "hour").orderBy(F.xxhash64(*key), *key)
+    ranked = rejects.withColumn("sample_rank", F.row_number().over(order)).filter(F.col("sample_rank") <= per_group)
+    return ranked.select("reason", "hour", "sample_rank", *key, "payload")
+
 
 def messages_after_commits(messages: DataFrame, commits: DataFrame, group: str = LOADER_GROUP) -> DataFrame:
     """Messages a consumer of ``group`` would read on restart: from each partition's committed offset on.

@@ -9,7 +9,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 FIELDS = ("transaction_id", "user_id", "amount", "currency", "status", "event_time")
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d{3}(\d{3})?)?)?)?)?$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d{3}(\d{3})?)?)?)?)?\Z")
 INT_TEXT = re.compile(r"^\s*[+-]?\d+\s*$")
 NUM_TEXT = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 
@@ -132,7 +132,7 @@ def normalize(payload, broker_time):
     currency = vals["currency"] if "currency" in vals else "EUR"
     currency = render(currency) if currency is not None and not isinstance(currency, str) else currency
     s = vals.get("status")
-    falsy = s is None or s == "" or s is False or (isinstance(s, Num) and float(s.text) == 0) or s == []
+    falsy = s is None or s == "" or s is False or (isinstance(s, Num) and float(s.text) == 0)
     status = "UNKNOWN" if falsy else render(s)
     if "range" in (t[0], u[0], a[0]) or (currency is not None and len(currency) > 3) or len(status) > 20:
         return "constraint", None

@@ -85,6 +85,4 @@ def test_reject_samples_are_rejects_and_bounded(spark):
         (reason, _hour(m.broker_time)) for m in _messages(spark)
         if (reason := rejected[(m.topic, m.part_no, m.msg_offset)]) is not None
     )
-    # Every reason-hour with rejects gets at least one and at most min(3, n) examples.
-    assert set(groups) == set(per_group)
-    assert all(1 <= groups[g] <= min(3, n) for g, n in per_group.items())
+    assert groups == {g: min(3, n) for g, n in per_group.items()}
