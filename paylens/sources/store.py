@@ -53,8 +53,13 @@ class Store:
         return f"{self.loads}/load={load}"
 
 
-def _loads(spark: SparkSession, folder: str, committed: int | None) -> list[str]:
-    fs, p, _ = versioned._fs(spark, folder)
+def _loads(spark: SparkSession, folder: str, committed: int) -> list[str]:
+    """Folders of the committed loads.
+
+    A batch load is committed once the offsets have its number, a stream's
+    load (named by its query and micro-batch) once it is written completely.
+    """
+    fs, p, jvm = versioned._fs(spark, folder)
     if not fs.exists(p):
         return []
     out = []
@@ -62,7 +67,8 @@ def _loads(spark: SparkSession, folder: str, committed: int | None) -> list[str]
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("load="):
             tag = name[len("load="):]
-            if committed is None or (tag.isdigit() and int(tag) <= committed):
+            done = int(tag) <= committed if tag.isdigit() else fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            if done:
                 out.append(f"{folder}/{name}")
     return sorted(out)
 
@@ -105,9 +111,9 @@ def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
     return {k: int(v or 0) for k, v in seen.get.items()}
 
 
-def read_load_rows(spark: SparkSession, store: Store, committed_only: int | None = None) -> DataFrame:
-    """All rows of the store's loads (only loads up to ``committed_only`` when given)."""
-    paths = _loads(spark, store.loads, committed_only)
+def read_load_rows(spark: SparkSession, store: Store) -> DataFrame:
+    """All rows of the store's committed loads, from batch and stream ingests alike."""
+    paths = _loads(spark, store.loads, committed_load(spark, store) or 0)
     if not paths:
         return spark.createDataFrame([], LOAD_SCHEMA)
     return spark.read.schema(LOAD_SCHEMA).option("basePath", store.loads).parquet(*paths).drop("load")
@@ -128,12 +134,12 @@ def rejects_of(loads: DataFrame) -> DataFrame:
 
 def read_raw_rows(spark: SparkSession, store: Store, keyed: bool = True) -> DataFrame:
     """Accepted rows of all committed loads (keyed by topic, partition and offset)."""
-    return raw_rows_of(read_load_rows(spark, store, committed_load(spark, store) or 0), keyed)
+    return raw_rows_of(read_load_rows(spark, store), keyed)
 
 
 def read_quarantine(spark: SparkSession, store: Store) -> DataFrame:
     """Refused messages of all committed loads."""
-    return rejects_of(read_load_rows(spark, store, committed_load(spark, store) or 0))
+    return rejects_of(read_load_rows(spark, store))
 
 
 def read_offsets(spark: SparkSession, store: Store) -> DataFrame:

@@ -21,8 +21,13 @@ from paylens.sources.store import Store, raw_rows_of, read_load_rows, rejects_of
 from paylens.sources.tables import spread
 
 
-def batch_load_name(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def batch_load_name(query: str, batch_id: int) -> str:
+    """A load's name: the streaming query's id, kept in its checkpoint, and the micro-batch.
+
+    A replayed micro-batch replaces its own load; another stream, or a new
+    checkpoint, replaces none.
+    """
+    return f"{query}-{batch_id:012d}"
 
 
 @dataclass
@@ -39,7 +44,8 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, store: Store) -> dict[st
     """Write one micro-batch's accepted rows and rejects under its batch number; returns its counts."""
     if batch.isEmpty():
         return {"messages_read": 0, "rows_stored": 0, "rows_rejected": 0}
-    return write_load(normalize_messages(spread(batch)), store.load_path(batch_load_name(batch_id)))
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return write_load(normalize_messages(spread(batch)), store.load_path(batch_load_name(query, batch_id)))
 
 
 def start_ingest(

@@ -6,9 +6,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from paylens import schemas
+from paylens.plans import cycles
 from paylens.session import new_work_dir
 from paylens.sources import changelog, topic_io, versioned
-from paylens.sources.store import Store
+from paylens.sources.store import Store, read_load_rows
 from paylens.streaming import aggregates as A
 from paylens.streaming import ingest as SI
 
@@ -117,3 +118,28 @@ def test_kafka_rows_map_to_message_columns(spark):
         "msg_key": None,
         "payload": bytearray(b'{"a": 1}'),
     }
+
+
+def test_streams_and_batches_share_one_store(spark):
+    # Made-up messages.
+    def message(i):
+        text = f'{{"transaction_id": {i}, "amount": 1.5, "event_time": "2026-03-10T10:00:00"}}'
+        return 0, i, T0, "t", None, text.encode()
+
+    work = new_work_dir(spark, "t-one-store")
+    store = Store(f"{work}/store")
+    for k, ids in enumerate([(1, 2), (3,), (4, 5, 6)]):
+        spark.createDataFrame([message(i) for i in ids], schemas.MESSAGES).write.parquet(f"{work}/src{k}")
+
+    def drain(k, checkpoint):
+        stream = spark.readStream.schema(schemas.MESSAGES).parquet(f"{work}/src{k}")
+        return SI.ingest_available(stream, store, f"{work}/{checkpoint}").rows_stored
+
+    assert (drain(0, "a"), drain(1, "b"), drain(0, "a")) == (2, 1, 0)  # a second stream, then nothing new
+    assert cycles.ingest_batch(spark, spark.read.parquet(f"{work}/src2"), store)["rows_stored"] == 3
+    partial = store.load_path(SI.batch_load_name("stopped", 0))
+    read_load_rows(spark, store).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("outcome").parquet(partial)
+    cycles.rebuild_clean(cycles.all_raw_rows(spark, store), store)
+    assert sorted(r.transaction_id for r in cycles.read_clean(spark, store).collect()) == [1, 2, 3, 4, 5, 6]
+    (hour,) = cycles.publish_hourly_view(spark, store).collect()
+    assert hour.transaction_count == 6
