@@ -1,6 +1,7 @@
 """Stored tables, cycles and exports: round trips, repeat runs and the invariants between reports."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -67,6 +68,8 @@ def test_range_query_prunes_partitions(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "event_date >= 2026-03-10" in plan.replace("#", " ") or "2026-03-10" in plan
+    dates = re.findall(r"event_date#\d+ (>=|<=) (\S+?)\)", plan[plan.index("PartitionFilters") :])
+    assert set(dates) == {(">=", "2026-03-10"), ("<=", "2026-03-12")}  # the end, 13 March 00:00, is exclusive
 
 
 def test_publish_round_trip(spark):
