@@ -180,21 +180,6 @@ def messages_since(messages: DataFrame, since: dt.datetime) -> DataFrame:
     return messages.filter(F.col("broker_time") >= ntz_lit(since))
 
 
-def kafka_starting_offsets(commits: DataFrame, group: str = LOADER_GROUP) -> str:
-    """``startingOffsets`` JSON for Spark's Kafka source from a group's last commits.
-
-    The commit table holds one row per partition, so collecting it is bounded
-    by the partition count of the topic, not by the data.
-    """
-    import json
-
-    rows = last_commits(commits, group).select("topic", "part_no", "committed_offset").collect()
-    spec: dict[str, dict[str, int]] = {}
-    for r in rows:
-        spec.setdefault(r["topic"], {})[str(r["part_no"])] = int(r["committed_offset"])
-    return json.dumps(spec)
-
-
 # DuckDB statements over the message and commit tables stating what the reports above return.
 PARTITION_SUMMARY_SQL = """
 SELECT topic, part_no, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,

@@ -2,24 +2,42 @@
 
 * ``ingest_batch``      decode and validate new topic messages, append accepted rows, quarantine the rest
 * ``rebuild_clean``     replace the clean table from all raw rows, atomically
-* ``refresh_clean_dates`` rewrite only the clean partitions (event dates) that new raw rows touch
+* ``refresh_clean``     bring new ingest loads into the clean table, rewriting only the event dates they touch
 * ``export_documents``  upsert fresh hourly documents into the index as a new version
+* ``scheduled_cycle``   all of this for what has arrived since the last run
+
+The clean table and the index record which loads they hold.  Each step works
+on the loads that its table lacks, so a run repeated after a failure
+completes what is missing and stores nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import schemas
+from paylens.functions.timefns import hour_start
 from paylens.operators import documents as D
-from paylens.operators.clean import clean_transactions
+from paylens.operators.clean import clean_transactions, filter_clean
 from paylens.operators.hourly import hourly_metrics
 from paylens.operators.ingest import normalize_messages
 from paylens.sources import datetable, versioned
-from paylens.sources.store import Store, advance_offsets, committed_load, read_offsets, read_raw_rows, write_load
+from paylens.sources.store import (
+    Load,
+    Store,
+    advance_offsets,
+    committed_load,
+    committed_loads,
+    last_loads,
+    read_offsets,
+    read_raw_rows,
+    write_load,
+)
+from paylens.streaming.ingest import ingest_available
 
 HOURLY_VIEW = "hourly_metrics"
 
@@ -52,14 +70,6 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, store: Store) -> dict
     return counts
 
 
-def all_raw_rows(spark: SparkSession, store: Store, base_raw: DataFrame | None = None) -> DataFrame:
-    """The raw table: an existing base table (if any) plus every committed ingest load."""
-    loads = read_raw_rows(spark, store, keyed=False)
-    if base_raw is None:
-        return loads
-    return base_raw.select(*schemas.RAW_FIELDS).unionByName(loads)
-
-
 def clean_layout(clean: DataFrame) -> DataFrame:
     """Range-partition the clean rows by event date and time before a date-partitioned write.
 
@@ -70,9 +80,12 @@ def clean_layout(clean: DataFrame) -> DataFrame:
     return clean.repartitionByRange("event_date", "event_time").sortWithinPartitions("event_date", "event_time")
 
 
-def rebuild_clean(raw: DataFrame, store: Store) -> int:
-    """Replace the whole clean table from ``raw``; readers switch to the new version only once it is complete."""
-    return datetable.write_full(clean_layout(clean_transactions(raw)), store.clean)
+def rebuild_clean(raw: DataFrame, store: Store, loads: list[Load] | None = None) -> int:
+    """Replace the whole clean table from ``raw``; readers switch to the new version only once it is complete.
+
+    ``loads`` are the ingest loads whose rows ``raw`` includes.
+    """
+    return datetable.write_full(clean_layout(clean_transactions(raw)), store.clean, last_loads(loads or []))
 
 
 def read_clean(spark: SparkSession, store: Store) -> DataFrame:
@@ -80,22 +93,49 @@ def read_clean(spark: SparkSession, store: Store) -> DataFrame:
     return datetable.read(spark, store.clean, schemas.CLEAN).select(*schemas.CLEAN_FIELDS)
 
 
-def refresh_clean_dates(spark: SparkSession, new_raw: DataFrame, store: Store) -> list:
-    """Fold new raw rows into the clean table by rewriting only the event dates they touch.
+def _changed_hours(new_raw: DataFrame) -> list[dt.datetime]:
+    """Event hours with new clean rows: one value per hour of the span, whatever the number of rows."""
+    hours = filter_clean(new_raw).select(hour_start("event_time").alias("hour")).distinct()
+    return [r.hour for r in hours.collect()]
+
+
+def _clean_of_hours(spark: SparkSession, store: Store, hours: list[dt.datetime]) -> DataFrame:
+    """Clean rows of all dates that the hours lie on; other dates are not read."""
+    return read_clean(spark, store).filter(F.col("event_date").isin({h.date() for h in hours}))
 
-    The touched dates are rebuilt as their current rows plus the new clean
-    rows and published together as one new version (see
-    ``sources.datetable``): readers see all of them or none, and the other
-    dates stay where they are.  Returns the dates rewritten; the list holds
-    one value per calendar day, so collecting it is bounded by the time span.
+
+def _fold(spark: SparkSession, new_raw: DataFrame, store: Store, held: dict[str, int]) -> list[dt.datetime]:
+    hours = _changed_hours(new_raw)
+    if hours:
+        rows = _clean_of_hours(spark, store, hours).unionByName(clean_transactions(new_raw))
+        datetable.write_dates(clean_layout(rows), store.clean, held)
+    return hours
+
+
+def refresh_clean_dates(
+    spark: SparkSession, new_raw: DataFrame, store: Store, source: str, number: int
+) -> list[dt.datetime]:
+    """Fold raw rows from outside the store into the clean table by rewriting only the event dates they touch.
+
+    ``source`` and ``number`` name the load; a source's loads are numbered in
+    the order they are folded in, and one that the table already holds changes
+    nothing.  The touched dates are rebuilt as their current rows plus the new
+    ones and published together: readers see all of them or none, and the
+    other dates stay where they are.  Returns the event hours that got rows.
     """
-    new_clean = clean_transactions(new_raw)
-    dates = [r["event_date"] for r in new_clean.select("event_date").distinct().collect()]
-    if not dates:
+    held = versioned.loads_held(spark, store.clean)
+    if number <= held.get(source, -1):
+        return []
+    return _fold(spark, new_raw, store, held | {source: number})
+
+
+def refresh_clean(spark: SparkSession, store: Store) -> list[dt.datetime]:
+    """Fold in every ingest load that the clean table lacks, as ``refresh_clean_dates`` does."""
+    held = versioned.loads_held(spark, store.clean)
+    loads = committed_loads(spark, store, after=held)
+    if not loads:
         return []
-    old = read_clean(spark, store).filter(F.col("event_date").isin(dates))
-    datetable.write_dates(clean_layout(old.unionByName(new_clean)), store.clean)
-    return dates
+    return _fold(spark, read_raw_rows(spark, store, keyed=False, loads=loads), store, held | last_loads(loads))
 
 
 def publish_hourly_view(spark: SparkSession, store: Store, name: str = HOURLY_VIEW) -> DataFrame:
@@ -121,16 +161,63 @@ def export_documents(spark: SparkSession, docs: DataFrame, store: Store) -> int
     if docs.isEmpty():
         return None
     merged = D.upsert_documents(read_index(spark, store), docs.select(*schemas.DOCUMENTS.fieldNames()))
-    return versioned.write_version(merged, store.index)
+    return versioned.publish(merged, store.index, versioned.loads_held(spark, store.index))
+
+
+def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) -> int | None:
+    """Upsert the documents of the hours that the clean table got new rows for since the last export."""
+    clean, index = versioned.loads_held(spark, store.clean), versioned.loads_held(spark, store.index)
+    loads = [x for x in committed_loads(spark, store, after=index) if x.number <= clean.get(x.source, -1)]
+    hours = _changed_hours(read_raw_rows(spark, store, keyed=False, loads=loads)) if loads else []
+    if not hours:
+        return None
+    rows = _clean_of_hours(spark, store, hours).filter(F.col("event_hour").isin(hours))
+    docs = D.metric_documents(hourly_metrics(rows), now).select(*schemas.DOCUMENTS.fieldNames())
+    return versioned.publish(D.upsert_documents(read_index(spark, store), docs), store.index, index | last_loads(loads))
 
 
 def refresh_cycle(spark: SparkSession, messages: DataFrame, store: Store, base_raw: DataFrame | None = None) -> DataFrame:
-    """Ingest new messages, rebuild the clean table and publish fresh hourly metrics (late arrivals included)."""
+    """Ingest new messages, rebuild the clean table and publish fresh hourly metrics (late arrivals included).
+
+    The clean table is built from an existing base table, if one is given, and every ingest load.
+    """
     ingest_batch(spark, messages, store)
-    rebuild_clean(all_raw_rows(spark, store, base_raw), store)
+    loads = committed_loads(spark, store)
+    raw = read_raw_rows(spark, store, keyed=False, loads=loads)
+    if base_raw is not None:
+        raw = base_raw.select(*schemas.RAW_FIELDS).unionByName(raw)
+    rebuild_clean(raw, store, loads)
     return publish_hourly_view(spark, store)
 
 
+@dataclass(frozen=True)
+class CycleRun:
+    """What one run of the scheduled cycle read, stored and changed."""
+
+    messages_read: int
+    rows_stored: int
+    rows_rejected: int
+    dates_changed: int
+    hours_changed: int
+
+
+def scheduled_cycle(spark: SparkSession, messages: DataFrame, store: Store, now: dt.datetime) -> CycleRun:
+    """One run of the cycle over a stream of topic messages, to be repeated on the same store.
+
+    Ingests what has arrived since the last run, brings it into the clean
+    table and the hourly documents, and publishes the hourly metrics as a
+    view.  The cost follows the new messages and the dates they touch, not
+    the history.
+    """
+    run = ingest_available(messages, store, store.checkpoint)
+    hours = refresh_clean(spark, store)
+    export_changed_hours(spark, store, now)
+    publish_hourly_view(spark, store)
+    return CycleRun(
+        run.messages_read, run.rows_stored, run.rows_rejected, len({h.date() for h in hours}), len(hours)
+    )
+
+
 def refresh_and_export(
     spark: SparkSession, messages: DataFrame, store: Store, now: dt.datetime, base_raw: DataFrame | None = None
 ) -> DataFrame:

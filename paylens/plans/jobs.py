@@ -31,6 +31,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return filter_clean(tables.raw(spark, root))
 
 
+def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages whose payloads will be decoded, spread over the cores."""
+    return tables.spread(tables.messages(spark, root))
+
+
 def _hourly(spark: SparkSession, root: str) -> DataFrame:
     return hourly.hourly_metrics(_clean(spark, root))
 
@@ -186,7 +191,7 @@ def hourly_metrics_for_range(
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.decode_payloads(tables.messages(spark, root))
+    return ingest.decode_payloads(_payloads(spark, root))
 
 
 def _ingest_into_new_store(spark: SparkSession, messages: DataFrame, name: str) -> tuple[Store, dict]:
@@ -197,23 +202,23 @@ def _ingest_into_new_store(spark: SparkSession, messages: DataFrame, name: str)
 
 def ingest_messages_batch(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole topic dump into a fresh store; return the stored raw rows."""
-    store, _ = _ingest_into_new_store(spark, tables.messages(spark, root), "ingest")
+    store, _ = _ingest_into_new_store(spark, _payloads(spark, root), "ingest")
     return read_raw_rows(spark, store)
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole topic dump into a fresh store; return its quarantine."""
-    store, _ = _ingest_into_new_store(spark, tables.messages(spark, root), "ingest")
+    store, _ = _ingest_into_new_store(spark, _payloads(spark, root), "ingest")
     return read_quarantine(spark, store)
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.reject_reason_counts(ingest.normalize_messages(tables.messages(spark, root)))
+    return ingest.reject_reason_counts(ingest.normalize_messages(_payloads(spark, root)))
 
 
 def ingest_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts reported by one ingest run over the topic dump into an empty store."""
-    _, counts = _ingest_into_new_store(spark, tables.messages(spark, root), "ingest")
+    _, counts = _ingest_into_new_store(spark, _payloads(spark, root), "ingest")
     return spark.createDataFrame(
         [(counts["messages_read"], counts["rows_stored"], counts["rows_rejected"])],
         "messages_read bigint, rows_stored bigint, rows_rejected bigint",
@@ -222,26 +227,26 @@ def ingest_run_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_since_group_commit(spark: SparkSession, root: str, group: str = topic.LOADER_GROUP) -> DataFrame:
     """Raw rows of the messages ``group`` has not committed yet."""
-    pending = topic.messages_after_commits(tables.messages(spark, root), tables.commits(spark, root), group)
+    pending = topic.messages_after_commits(_payloads(spark, root), tables.commits(spark, root), group)
     return ingest.accepted_rows(ingest.normalize_messages(pending))
 
 
 def replay_ingest_from_time(spark: SparkSession, root: str, since: dt.datetime = BACKFILL_SINCE) -> DataFrame:
     """Backfill: ingest every message appended at or after ``since`` into a fresh store."""
-    store, _ = _ingest_into_new_store(spark, topic.messages_since(tables.messages(spark, root), since), "backfill")
+    store, _ = _ingest_into_new_store(spark, topic.messages_since(_payloads(spark, root), since), "backfill")
     return read_raw_rows(spark, store)
 
 
 def topic_hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return topic.topic_hourly_throughput(tables.messages(spark, root))
+    return topic.topic_hourly_throughput(_payloads(spark, root))
 
 
 def hourly_reject_rate(spark: SparkSession, root: str) -> DataFrame:
-    return topic.hourly_reject_rate(ingest.normalize_messages(tables.messages(spark, root)))
+    return topic.hourly_reject_rate(ingest.normalize_messages(_payloads(spark, root)))
 
 
 def reject_reason_samples(spark: SparkSession, root: str) -> DataFrame:
-    return topic.reject_reason_samples(ingest.normalize_messages(tables.messages(spark, root)))
+    return topic.reject_reason_samples(ingest.normalize_messages(_payloads(spark, root)))
 
 
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -287,16 +292,22 @@ def export_changed_documents(spark: SparkSession, root: str, now: dt.datetime =
     return documents.changed_documents(_index(spark, root), documents.metric_documents(_hourly(spark, root), now))
 
 
-def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
-    return documents.dashboard_totals(_index(spark, root))
+def dashboard_totals(
+    spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    return documents.dashboard_totals(_index(spark, root), start, end)
 
 
-def amount_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return documents.hourly_histogram(tables.metric_docs(spark, root), "total_amount")
+def amount_histogram(
+    spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    return documents.hourly_histogram(tables.metric_docs(spark, root), "total_amount", start, end)
 
 
-def transaction_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return documents.hourly_histogram(tables.metric_docs(spark, root), "transaction_count")
+def transaction_histogram(
+    spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    return documents.hourly_histogram(tables.metric_docs(spark, root), "transaction_count", start, end)
 
 
 def dashboard_time_range(
@@ -315,14 +326,14 @@ def index_drift_check(spark: SparkSession, root: str) -> DataFrame:
 def refresh_hourly_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Append the topic's accepted messages to the raw table, rebuild the clean table, return hourly metrics."""
     store = Store(new_work_dir(spark, "refresh"))
-    return cycles.refresh_cycle(spark, tables.messages(spark, root), store, base_raw=tables.raw(spark, root))
+    return cycles.refresh_cycle(spark, _payloads(spark, root), store, base_raw=tables.raw(spark, root))
 
 
 def refresh_and_export_cycle(spark: SparkSession, root: str, now: dt.datetime = EXPORT_CLOCK) -> DataFrame:
     """Refresh, then upsert the hourly documents into the index rebuilt from its write log."""
     store = Store(new_work_dir(spark, "refresh-export"))
     cycles.seed_index(_index(spark, root), store)
-    return cycles.refresh_and_export(spark, tables.messages(spark, root), store, now, base_raw=tables.raw(spark, root))
+    return cycles.refresh_and_export(spark, _payloads(spark, root), store, now, base_raw=tables.raw(spark, root))
 
 
 def publish_events_to_topic(spark: SparkSession, root: str) -> DataFrame:

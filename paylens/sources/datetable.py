@@ -11,8 +11,6 @@ not touch stay in the folders that already hold them.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,48 +35,28 @@ def _committed(spark: SparkSession, root: str) -> list[tuple[int, bool, list[str
     return out
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
-    fs, p, jvm = versioned._fs(spark, root)
-    if not fs.exists(p):
-        return 1
-    nums = [int(st.getPath().getName()[2:]) for st in fs.listStatus(p) if st.getPath().getName().startswith("v=")]
-    return max(nums, default=0) + 1
-
+def write_full(df: DataFrame, root: str, loads: dict[str, int] | None = None) -> int:
+    """Publish ``df``, built from the given loads, as the whole table (a new full version)."""
+    return versioned.publish(df, root, loads or {}, ("_FULL",), (DATE_COLUMN,))
 
-def write_full(df: DataFrame, root: str) -> int:
-    """Publish ``df`` as the whole table (a new full version)."""
-    spark = df.sparkSession
-    v = _next_version(spark, root)
-    path = versioned.version_path(root, v)
-    fs, _, jvm = versioned._fs(spark, path)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path))
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_FULL")).close()
-    df.write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
-    return v
 
+def write_dates(df: DataFrame, root: str, loads: dict[str, int]) -> int:
+    """Publish the complete new content of the dates present in ``df``; other dates are not touched.
 
-def write_dates(df: DataFrame, root: str) -> int:
-    """Publish the complete new content of the dates present in ``df``; other dates are not touched."""
-    v = _next_version(df.sparkSession, root)
-    df.write.mode("append").partitionBy(DATE_COLUMN).parquet(versioned.version_path(root, v))
-    return v
+    ``loads`` are those that the whole table holds from now on.
+    """
+    return versioned.publish(df, root, loads, partition_by=(DATE_COLUMN,))
 
 
 def read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The current table: each date from the newest committed version holding it."""
+    """The current table: each date from the newest committed version holding it, in one scan."""
     owner: dict[str, int] = {}
     for v, full, dates in _committed(spark, root):
         for d in dates:
             owner.setdefault(d, v)
         if full:
             break
-    by_version: dict[int, list[str]] = {}
-    for d, v in owner.items():
-        by_version.setdefault(v, []).append(d)
-    if not by_version:
+    if not owner:
         return spark.createDataFrame([], schema)
-    parts = []
-    for v, dates in sorted(by_version.items()):
-        base = versioned.version_path(root, v)
-        parts.append(spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{d}" for d in sorted(dates)]))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    paths = [f"{versioned.version_path(root, v)}/{d}" for d, v in sorted(owner.items())]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v")

@@ -5,6 +5,10 @@ All parts live under one root folder (shared storage on a cluster):
 * ``loads/load=<n>/``       ingest load ``n`` (append-only), one folder per outcome:
   ``outcome=accepted`` holds raw rows, ``outcome=rejected`` refused messages with their reason
 * ``offsets/``              versioned: next offset to read per topic partition
+* ``ingest-checkpoint/``    checkpoint of the scheduled cycle's stream
+* ``raw/``                  versioned raw table with row ids, for imports and repairs
+* ``removed/``              per raw version, the copies that its repair removed
+* ``refused/``              per raw version, the records that its import refused
 * ``clean/``                versioned clean table, partitioned by ``event_date``
 * ``index/``                versioned document index, one row per ``doc_id``
 
@@ -49,28 +53,69 @@ class Store:
     def index(self) -> str:
         return f"{self.root}/index"
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/ingest-checkpoint"
+
+    @property
+    def raw(self) -> str:
+        return f"{self.root}/raw"
+
+    @property
+    def removed(self) -> str:
+        return f"{self.root}/removed"
+
+    @property
+    def refused(self) -> str:
+        return f"{self.root}/refused"
+
     def load_path(self, load: int | str) -> str:
         return f"{self.loads}/load={load}"
 
 
-def _loads(spark: SparkSession, folder: str, committed: int) -> list[str]:
-    """Folders of the committed loads.
+# The source of the loads that batch ingests write; a stream's loads have its query's id.
+BATCH = "batch"
+
+
+@dataclass(frozen=True)
+class Load:
+    """One committed ingest load; a source numbers its loads upwards."""
+
+    source: str
+    number: int
+    path: str
+
+
+def committed_loads(spark: SparkSession, store: Store, after: dict[str, int] | None = None) -> list[Load]:
+    """The committed loads, or only those after the given last load of each source.
 
     A batch load is committed once the offsets have its number, a stream's
     load (named by its query and micro-batch) once it is written completely.
     """
-    fs, p, jvm = versioned._fs(spark, folder)
+    fs, p, jvm = versioned._fs(spark, store.loads)
     if not fs.exists(p):
         return []
-    out = []
+    committed, after, out = committed_load(spark, store) or 0, after or {}, []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("load="):
-            tag = name[len("load="):]
-            done = int(tag) <= committed if tag.isdigit() else fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            if done:
-                out.append(f"{folder}/{name}")
-    return sorted(out)
+        if not (st.isDirectory() and name.startswith("load=")):
+            continue
+        source, _, number = name[len("load="):].rpartition("-")
+        load = Load(source or BATCH, int(number), f"{store.loads}/{name}")
+        if load.number <= after.get(load.source, -1):
+            continue
+        marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if load.number <= committed if load.source == BATCH else fs.exists(marker):
+            out.append(load)
+    return sorted(out, key=lambda load: load.path)
+
+
+def last_loads(loads: list[Load]) -> dict[str, int]:
+    """Per source, the number of its last load in the list."""
+    last: dict[str, int] = {}
+    for load in loads:
+        last[load.source] = max(load.number, last.get(load.source, load.number))
+    return last
 
 
 # One row per message of a load; raw columns are set for accepted rows, payload and reason for refused ones.
@@ -111,12 +156,12 @@ def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
     return {k: int(v or 0) for k, v in seen.get.items()}
 
 
-def read_load_rows(spark: SparkSession, store: Store) -> DataFrame:
-    """All rows of the store's committed loads, from batch and stream ingests alike."""
-    paths = _loads(spark, store.loads, committed_load(spark, store) or 0)
-    if not paths:
+def read_load_rows(spark: SparkSession, store: Store, loads: list[Load] | None = None) -> DataFrame:
+    """All rows of the given loads (default: all committed ones, from batch and stream ingests alike)."""
+    loads = committed_loads(spark, store) if loads is None else loads
+    if not loads:
         return spark.createDataFrame([], LOAD_SCHEMA)
-    return spark.read.schema(LOAD_SCHEMA).option("basePath", store.loads).parquet(*paths).drop("load")
+    return spark.read.schema(LOAD_SCHEMA).option("basePath", store.loads).parquet(*[x.path for x in loads]).drop("load")
 
 
 def committed_load(spark: SparkSession, store: Store) -> int | None:
@@ -132,9 +177,11 @@ def rejects_of(loads: DataFrame) -> DataFrame:
     return loads.filter(F.col("outcome") == REJECTED).select(*schemas.REJECTS.fieldNames())
 
 
-def read_raw_rows(spark: SparkSession, store: Store, keyed: bool = True) -> DataFrame:
-    """Accepted rows of all committed loads (keyed by topic, partition and offset)."""
-    return raw_rows_of(read_load_rows(spark, store), keyed)
+def read_raw_rows(
+    spark: SparkSession, store: Store, keyed: bool = True, loads: list[Load] | None = None
+) -> DataFrame:
+    """Accepted rows of the given loads, or of all (keyed by topic, partition and offset)."""
+    return raw_rows_of(read_load_rows(spark, store, loads), keyed)
 
 
 def read_quarantine(spark: SparkSession, store: Store) -> DataFrame:

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a batch scan over all cores when it yields fewer input splits than that.
 
-    Payload decoding is CPU-bound; a small dump stored as one or two row
+    For callers that decode payloads, which is CPU-bound; a small dump stored as one or two row
     groups would otherwise leave most cores idle.  A large table already
     has far more splits than cores and is returned unchanged (no shuffle).
     """
@@ -46,8 +46,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    """The topic dump: one row per stored message, spread over the cores."""
-    return spread(read_table(spark, root, MESSAGES))
+    """The topic dump: one row per stored message."""
+    return read_table(spark, root, MESSAGES)
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,16 @@ moves a job's files into the version folder and only then writes its
 marker never see a partial table.  Writing a version number again replaces
 it, which makes a replayed micro-batch idempotent.  Old versions are kept;
 removing them is a retention decision left to the operator of the store.
+
+A version of a table that is built from ingest loads also says which loads
+it holds: ``_LOADS`` names, per source, the last one.  It becomes valid
+together with the data, so a step that is run again after a failure knows
+exactly what is still missing.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +24,7 @@ from pyspark.sql.types import StructType
 
 _PREFIX = "v="
 _WIDTH = 12
+_LOADS = "_LOADS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,6 +79,42 @@ def write_version(df: DataFrame, root: str, version: int | None = None, partitio
     return version
 
 
+def publish(
+    df: DataFrame, root: str, loads: dict[str, int], marks: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()
+) -> int:
+    """Write ``df`` as a new version that holds the given loads; returns its number.
+
+    The number is above that of every folder there, failed writes included.
+    ``marks`` are names of empty marker files to put beside the data.
+    """
+    spark = df.sparkSession
+    fs, p, jvm = _fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    version = max((int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX)), default=0) + 1
+    path = version_path(root, version)
+    for name, text in [(_LOADS, json.dumps(loads)), *((m, "") for m in marks)]:
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(path, name))
+        out.write(bytearray(text.encode()))
+        out.close()
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return version
+
+
+def loads_held(spark: SparkSession, root: str) -> dict[str, int]:
+    """Per source, the last load that the table's newest version holds."""
+    version = current_version(spark, root)
+    if version is None:
+        return {}
+    fs, p, jvm = _fs(spark, f"{version_path(root, version)}/{_LOADS}")
+    if not fs.exists(p):
+        return {}
+    stream = fs.open(p)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` whose key (null equal to null) does not occur in ``right``."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])

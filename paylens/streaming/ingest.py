@@ -2,7 +2,7 @@
 
 The stream source (Kafka, or a folder of topic dump files) tracks consumed
 offsets in the query's checkpoint.  Each micro-batch is decoded once and
-written in one pass to ``loads/load=b<batch>`` (accepted rows and rejects in
+written in one pass to ``loads/load=<query>-<batch>`` (accepted rows and rejects in
 their own outcome folders) with overwrite: a batch replayed after a failure
 has the same number and the same input, so it replaces its own files
 instead of adding duplicates.

@@ -226,11 +226,12 @@ def test_refresh_rewrites_only_touched_dates(spark):
     cut = dt.datetime(2026, 3, 25)
     cycles.rebuild_clean(raw.filter(F.col("processing_time") < cut), store)
     later = raw.filter(F.col("processing_time") >= cut)
-    touched = cycles.refresh_clean_dates(spark, later, store)
+    touched = {h.date() for h in cycles.refresh_clean_dates(spark, later, store, "loader", 0)}
     versions = datetable._committed(spark, store.clean)
     assert [(v, full) for v, full, _ in versions] == [(2, False), (1, True)]
     assert sorted(versions[0][2]) == sorted(f"event_date={d}" for d in touched)
     assert len(versions[1][2]) > len(touched)
+    assert cycles.refresh_clean_dates(spark, later, store, "loader", 0) == []  # repeated, it adds nothing
     assert_same_rows(cycles.read_clean(spark, store).collect(), jobs.rebuild_clean_table(spark, data_dir(ROOT)).collect())
 
 

@@ -9,7 +9,7 @@ from paylens import schemas
 from paylens.plans import cycles
 from paylens.session import new_work_dir
 from paylens.sources import changelog, topic_io, versioned
-from paylens.sources.store import Store, read_load_rows
+from paylens.sources.store import Store, read_load_rows, read_raw_rows
 from paylens.streaming import aggregates as A
 from paylens.streaming import ingest as SI
 
@@ -139,7 +139,7 @@ def test_streams_and_batches_share_one_store(spark):
     assert cycles.ingest_batch(spark, spark.read.parquet(f"{work}/src2"), store)["rows_stored"] == 3
     partial = store.load_path(SI.batch_load_name("stopped", 0))
     read_load_rows(spark, store).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("outcome").parquet(partial)
-    cycles.rebuild_clean(cycles.all_raw_rows(spark, store), store)
+    cycles.rebuild_clean(read_raw_rows(spark, store), store)
     assert sorted(r.transaction_id for r in cycles.read_clean(spark, store).collect()) == [1, 2, 3, 4, 5, 6]
     (hour,) = cycles.publish_hourly_view(spark, store).collect()
     assert hour.transaction_count == 6
