@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import schemas
-from paylens.functions.timefns import hour_start
+from paylens.functions.timefns import hour_start, ntz_lit
 from paylens.operators import documents as D
 from paylens.operators.clean import clean_transactions, filter_clean
 from paylens.operators.hourly import hourly_metrics
@@ -171,7 +171,7 @@ def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) ->
     hours = _changed_hours(read_raw_rows(spark, store, keyed=False, loads=loads)) if loads else []
     if not hours:
         return None
-    rows = _clean_of_hours(spark, store, hours).filter(F.col("event_hour").isin(hours))
+    rows = _clean_of_hours(spark, store, hours).filter(F.col("event_hour").isin([ntz_lit(h) for h in hours]))
     docs = D.metric_documents(hourly_metrics(rows), now).select(*schemas.DOCUMENTS.fieldNames())
     return versioned.publish(D.upsert_documents(read_index(spark, store), docs), store.index, index | last_loads(loads))
 
