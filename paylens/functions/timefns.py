@@ -43,6 +43,21 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return delta.cast("interval second").cast("decimal(20,6)")
 
 
+def micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, as BIGINT."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (seconds_between(epoch, ts) * 1000000).cast("bigint")
+
+
+def time_then_id(ts: Column | str, row_id: Column | str) -> Column:
+    """One number that orders rows by time, then by id.
+
+    Aggregates such as ``min_by`` keep a number in a hash table, while they
+    would have to sort all rows to order them by a struct.
+    """
+    return micros(ts).cast("decimal(18,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + _col(row_id)
+
+
 def latency_seconds(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds as a double (microsecond precision)."""
     return seconds_between(start, end).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.timefns import later_than, latency_seconds, seconds_between
+from paylens.functions.timefns import latency_seconds, later_than, seconds_between, time_then_id
 from paylens.operators.clean import LATE_SECONDS, filter_clean
 
 # Delay, in seconds, the loader's own lateness flag is meant to test.
@@ -71,7 +71,7 @@ def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(version).alias("distinct_versions"),
         F.sum("amount").alias("_total"),
-        F.min_by("amount", F.struct("processing_time", "id")).alias("_first_amount"),
+        F.min_by("amount", time_then_id("processing_time", "id")).alias("_first_amount"),
     )
     return g.filter(F.col("occurrences") >= 2).select(
         "transaction_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.timefns import hour_start, later_than, minute_bucket_start, seconds_between, ntz_lit
@@ -156,6 +156,24 @@ def empty_hours(clean: DataFrame) -> DataFrame:
     )
 
 
+def hourly_volume_alerts(clean: DataFrame, low: float = 0.5, high: float = 2.0, days: int = 7) -> DataFrame:
+    """Hours with unusually few or many transactions, hours without any included.
+
+    An hour is compared with the mean of the same hour on up to ``days`` days
+    before; those of the first day have nothing to be compared with.  The
+    windows run over one row per hour of the span, not over transactions.
+    """
+    present = clean.groupBy(hour_start("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    bounds = present.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    hours = hour_series(bounds).join(present, "hour", "left").select("hour", F.coalesce("n", F.lit(0)).alias("transaction_count"))
+    before = Window.partitionBy(F.hour("hour")).orderBy("hour").rowsBetween(-days, -1)
+    judged = hours.withColumn("expected_count", F.avg("transaction_count").over(before))
+    return judged.filter(
+        (F.col("transaction_count") < low * F.col("expected_count"))
+        | (F.col("transaction_count") > high * F.col("expected_count"))
+    )
+
+
 def latest_hours(hourly: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest rows of the hourly metrics, newest first (a top-k, no full sort)."""
     return hourly.orderBy(F.desc("hour")).limit(n)
@@ -296,6 +314,15 @@ WITH h AS (SELECT DISTINCT date_trunc('hour', event_time) AS hour FROM ({_CLEAN_
 SELECT s.hour, CAST(0 AS BIGINT) AS transaction_count FROM s WHERE s.hour NOT IN (SELECT hour FROM h)
 """
 
+HOURLY_VOLUME_ALERTS_SQL = f"""
+WITH h AS (SELECT hour, transaction_count AS n FROM ({TRANSACTIONS_PER_HOUR_SQL})),
+     s AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h),
+     f AS (SELECT hour, coalesce(n, 0) AS transaction_count FROM s LEFT JOIN h USING (hour)),
+     e AS (SELECT a.hour, a.transaction_count, avg(b.transaction_count) AS expected_count
+           FROM f a JOIN f b ON b.hour IN (SELECT a.hour - to_days(d::INTEGER) FROM range(1, 8) t(d)) GROUP BY ALL)
+SELECT * FROM e WHERE transaction_count < 0.5 * expected_count OR transaction_count > 2 * expected_count
+"""
+
 LATEST_HOURS_SQL = f"SELECT * FROM ({HOURLY_METRICS_SQL}) ORDER BY hour DESC LIMIT 5"
 
 RECONCILE_HOURLY_COUNTS_SQL = f"""

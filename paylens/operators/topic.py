@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.functions import payload as P
 from paylens.functions.timefns import hour_start, ntz_lit
 from paylens.operators.ingest import normalize_messages
 
@@ -160,6 +161,31 @@ def reject_reason_samples(normalized: DataFrame, per_group: int = 3) -> DataFram
     return ranked.select("reason", "hour", "sample_rank", *key, "payload")
 
 
+def payload_field_types(messages: DataFrame) -> DataFrame:
+    """Every top-level field and value type in the payloads: how many messages carry it, since when and until when.
+
+    Payloads that are not one JSON object are left out; of a repeated key, the last value counts.
+    """
+    parsed = messages.select("topic", "broker_time", P.parse_object(P.payload_text(F.col("payload"))).alias("_obj"))
+    backwards = parsed.select("topic", "broker_time", F.reverse(F.map_entries("_obj")).alias("_all"))
+    last = F.filter("_all", lambda e, i: F.array_position(F.col("_all.key"), e["key"]) == i + 1)
+    fields = backwards.select("topic", "broker_time", F.explode(last).alias("_e"))
+    fields = fields.select("topic", "broker_time", F.col("_e.key").alias("field"), F.schema_of_variant("_e.value").alias("_t"))
+    value_type = (
+        F.when(F.col("_t").startswith("OBJECT"), "object")
+        .when(F.col("_t").startswith("ARRAY"), "array")
+        .when(F.col("_t") == "STRING", "string")
+        .when(F.col("_t") == "BOOLEAN", "boolean")
+        .when(F.col("_t").isNull() | (F.col("_t") == "VOID"), "null")
+        .otherwise("number")
+    )
+    return fields.groupBy("topic", "field", value_type.alias("value_type")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("broker_time").alias("first_broker_time"),
+        F.max("broker_time").alias("last_broker_time"),
+    )
+
+
 def messages_after_commits(messages: DataFrame, commits: DataFrame, group: str = LOADER_GROUP) -> DataFrame:
     """Messages a consumer of ``group`` would read on restart: from each partition's committed offset on.
 

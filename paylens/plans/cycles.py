@@ -35,6 +35,7 @@ from paylens.sources.store import (
     last_loads,
     read_offsets,
     read_raw_rows,
+    read_raw_table,
     write_load,
 )
 from paylens.streaming.ingest import ingest_available
@@ -179,11 +180,14 @@ def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) ->
 def refresh_cycle(spark: SparkSession, messages: DataFrame, store: Store, base_raw: DataFrame | None = None) -> DataFrame:
     """Ingest new messages, rebuild the clean table and publish fresh hourly metrics (late arrivals included).
 
-    The clean table is built from an existing base table, if one is given, and every ingest load.
+    The clean table is built from an existing base table, if one is given, the
+    store's raw table and every later ingest load.
     """
     ingest_batch(spark, messages, store)
     loads = committed_loads(spark, store)
-    raw = read_raw_rows(spark, store, keyed=False, loads=loads)
+    held = versioned.loads_held(spark, store.raw)
+    later = [x for x in loads if x.number > held.get(x.source, -1)]
+    raw = read_raw_table(spark, store).drop("id").unionByName(read_raw_rows(spark, store, keyed=False, loads=later))
     if base_raw is not None:
         raw = base_raw.select(*schemas.RAW_FIELDS).unionByName(raw)
     rebuild_clean(raw, store, loads)

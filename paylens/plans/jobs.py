@@ -10,20 +10,22 @@ carry each report's parameters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import approx, checks, documents, hourly, ingest, percentiles, rolling, topic, users
+from paylens.operators import approx, checks, documents, hourly, ingest, payments, percentiles, rolling, topic, users
 from paylens.operators.clean import clean_transactions, filter_clean
-from paylens.plans import cycles
+from paylens.plans import cycles, repairs
 from paylens.session import new_work_dir
 from paylens.sources import tables
-from paylens.sources.store import Store, read_quarantine, read_raw_rows
+from paylens.sources.store import Store, read_quarantine, read_raw_rows, read_raw_table
 
 # Standard report parameters.
 EXPORT_CLOCK = dt.datetime(2026, 4, 1, 0, 0, 0, 250000)
 BACKFILL_SINCE = dt.datetime(2026, 3, 20)
 RANGE_START, RANGE_END = dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 13)
+ERASED_USERS = (1, 1000, 1001)
 DASHBOARD_START, DASHBOARD_END = dt.datetime(2026, 3, 15), dt.datetime(2026, 3, 20)
 
 
@@ -187,6 +189,37 @@ def hourly_metrics_for_range(
     return hourly.hourly_metrics_in_range(cycles.read_clean(spark, store), start, end)
 
 
+def hourly_volume_alerts(
+    spark: SparkSession, root: str, low: float = 0.5, high: float = 2.0, days: int = 7
+) -> DataFrame:
+    """Hours with unusually few or many transactions for their time of day."""
+    return hourly.hourly_volume_alerts(_clean(spark, root), low, high, days)
+
+
+def next_success_after_failure(spark: SparkSession, root: str) -> DataFrame:
+    return payments.next_success_after_failure(_clean(spark, root))
+
+
+# --- repairs of the raw table ----------------------------------------------------------------------
+
+
+def remove_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store the raw table, set the later copies of each event aside and return what stays."""
+    store = Store(new_work_dir(spark, "remove-replays"))
+    repairs.store_raw_table(tables.raw(spark, root), store)
+    repairs.remove_replayed_rows(spark, store)
+    return read_raw_table(spark, store)
+
+
+def anonymize_users(spark: SparkSession, root: str, user_ids: Sequence[int] = ERASED_USERS) -> DataFrame:
+    """Store the raw and the clean table, take the listed users out of both and return the raw table."""
+    store = Store(new_work_dir(spark, "anonymize"))
+    repairs.store_raw_table(tables.raw(spark, root), store)
+    cycles.rebuild_clean(read_raw_table(spark, store), store)
+    repairs.anonymize_users(spark, store, user_ids)
+    return read_raw_table(spark, store)
+
+
 # --- topic ingest ----------------------------------------------------------------------------------
 
 
@@ -249,6 +282,10 @@ def reject_reason_samples(spark: SparkSession, root: str) -> DataFrame:
     return topic.reject_reason_samples(ingest.normalize_messages(_payloads(spark, root)))
 
 
+def payload_field_types(spark: SparkSession, root: str) -> DataFrame:
+    return topic.payload_field_types(_payloads(spark, root))
+
+
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
     return topic.duplicate_messages(tables.messages(spark, root))
 

@@ -7,7 +7,7 @@ operators they describe.
 
 from __future__ import annotations
 
-from paylens.operators import checks, documents, hourly, percentiles, rolling, topic, users
+from paylens.operators import checks, documents, hourly, payments, percentiles, rolling, topic, users
 
 SQL: dict[str, str] = {
     "hourly_metrics": hourly.HOURLY_METRICS_SQL,
@@ -23,6 +23,9 @@ SQL: dict[str, str] = {
     "reconcile_hourly_counts": hourly.RECONCILE_HOURLY_COUNTS_SQL,
     "hourly_metrics_for_range": hourly.HOURLY_METRICS_FOR_RANGE_SQL,
     "late_delay_bands": hourly.LATE_DELAY_BANDS_SQL,
+    "hourly_volume_alerts": hourly.HOURLY_VOLUME_ALERTS_SQL,
+    "next_success_after_failure": payments.NEXT_SUCCESS_AFTER_FAILURE_SQL,
+    "remove_replayed_rows": payments.REMOVE_REPLAYED_ROWS_SQL,
     "currency_revenue_per_day": hourly.CURRENCY_REVENUE_PER_DAY_SQL,
     "hourly_latency_percentiles": percentiles.HOURLY_LATENCY_PERCENTILES_SQL,
     "clean_row_count": checks.CLEAN_ROW_COUNT_SQL,

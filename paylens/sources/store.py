@@ -6,9 +6,7 @@ All parts live under one root folder (shared storage on a cluster):
   ``outcome=accepted`` holds raw rows, ``outcome=rejected`` refused messages with their reason
 * ``offsets/``              versioned: next offset to read per topic partition
 * ``ingest-checkpoint/``    checkpoint of the scheduled cycle's stream
-* ``raw/``                  versioned raw table with row ids, for imports and repairs
-* ``removed/``              per raw version, the copies that its repair removed
-* ``refused/``              per raw version, the records that its import refused
+* ``raw/``                  versioned raw table with row ids, written by imports and repairs
 * ``clean/``                versioned clean table, partitioned by ``event_date``
 * ``index/``                versioned document index, one row per ``doc_id``
 
@@ -61,14 +59,6 @@ class Store:
     def raw(self) -> str:
         return f"{self.root}/raw"
 
-    @property
-    def removed(self) -> str:
-        return f"{self.root}/removed"
-
-    @property
-    def refused(self) -> str:
-        return f"{self.root}/refused"
-
     def load_path(self, load: int | str) -> str:
         return f"{self.loads}/load={load}"
 
@@ -130,6 +120,17 @@ LOAD_SCHEMA = T.StructType(
 )
 ACCEPTED, REJECTED = "accepted", "rejected"
 
+# Versions of the raw table: its rows, and those a repair or import set aside.
+RAW_TABLE = T.StructType(
+    [
+        *schemas.RAW.fields,
+        T.StructField("kept_id", T.LongType()),
+        T.StructField("record", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+STORED = "stored"
+
 
 def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
     """Write one load of normalized messages in a single pass; returns its counts.
@@ -184,6 +185,12 @@ def read_raw_rows(
     return raw_rows_of(read_load_rows(spark, store, loads), keyed)
 
 
+def read_raw_table(spark: SparkSession, store: Store) -> DataFrame:
+    """The raw table as last imported or repaired, without later ingest loads."""
+    rows = versioned.read_version(spark, store.raw, RAW_TABLE)
+    return rows.filter(F.col("outcome") == STORED).select(*schemas.RAW.fieldNames())
+
+
 def read_quarantine(spark: SparkSession, store: Store) -> DataFrame:
     """Refused messages of all committed loads."""
     return rejects_of(read_load_rows(spark, store))
