@@ -157,12 +157,20 @@ def read_index(spark: SparkSession, store: Store) -> DataFrame:
     return versioned.read_version(spark, store.index, schemas.DOCUMENTS)
 
 
+def _upsert_index(docs: DataFrame, store: Store, loads: dict[str, int]) -> int | None:
+    """Merge documents into the index; they are kept (one row per hour) so that their hours are aggregated once."""
+    docs = docs.select(*schemas.DOCUMENTS.fieldNames()).persist()
+    try:
+        if docs.isEmpty():
+            return None
+        return versioned.publish(D.upsert_documents(read_index(docs.sparkSession, store), docs), store.index, loads)
+    finally:
+        docs.unpersist()
+
+
 def export_documents(spark: SparkSession, docs: DataFrame, store: Store) -> int | None:
     """Upsert documents into the index as a new version; with no documents nothing is written."""
-    if docs.isEmpty():
-        return None
-    merged = D.upsert_documents(read_index(spark, store), docs.select(*schemas.DOCUMENTS.fieldNames()))
-    return versioned.publish(merged, store.index, versioned.loads_held(spark, store.index))
+    return _upsert_index(docs, store, versioned.loads_held(spark, store.index))
 
 
 def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) -> int | None:
@@ -173,8 +181,7 @@ def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) ->
     if not hours:
         return None
     rows = _clean_of_hours(spark, store, hours).filter(F.col("event_hour").isin([ntz_lit(h) for h in hours]))
-    docs = D.metric_documents(hourly_metrics(rows), now).select(*schemas.DOCUMENTS.fieldNames())
-    return versioned.publish(D.upsert_documents(read_index(spark, store), docs), store.index, index | last_loads(loads))
+    return _upsert_index(D.metric_documents(hourly_metrics(rows), now), store, index | last_loads(loads))
 
 
 def refresh_cycle(spark: SparkSession, messages: DataFrame, store: Store, base_raw: DataFrame | None = None) -> DataFrame:

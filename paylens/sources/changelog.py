@@ -28,8 +28,16 @@ def _log_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])
 
 
+def _newest_batch(spark: SparkSession, root: str) -> int:
+    fs, p, _ = versioned._fs(spark, f"{root}/log")
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n[len(_BATCH) + 1:]) for n in names if n.startswith(f"{_BATCH}=")), default=-1)
+
+
 def write_changes(rows: DataFrame, root: str, batch_id: int, schema: T.StructType) -> None:
-    """Record one batch's changed rows under its batch number."""
+    """Record the changed rows of the running stream's micro-batch after those of earlier streams."""
+    spark = rows.sparkSession
+    batch_id = versioned.stream_version(spark, root, batch_id, _newest_batch(spark, root))
     rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{root}/log/{_BATCH}={batch_id:012d}")
 
 

@@ -49,6 +49,22 @@ def test_late_event_updates_old_hour_across_restarts(spark):
     assert final[T0].total_transactions == 4 and final[T0].late_transactions == 3
 
 
+def test_a_new_checkpoint_replaces_what_an_earlier_stream_wrote(spark):
+    work = new_work_dir(spark, "t-new-checkpoint")
+    stream = lambda: spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", "1").parquet(f"{work}/src/*/part-*.parquet")
+
+    def totals(checkpoint):
+        A.stream_user_spend_totals(stream(), f"{work}/users", f"{work}/{checkpoint}", partitions=2)
+        return [tuple(r)[:3] for r in A.read_keyed(spark, f"{work}/users", ["user_id"], A.USER_STATE).collect()]
+
+    for k in range(2):
+        raw_rows(spark, [(k, T0, T0, "1.00")]).coalesce(1).write.parquet(f"{work}/src/d{k}")
+    assert totals("a") == [(7, 2, Decimal("2.00"))]
+    raw_rows(spark, [(2, T0, T0, "3.00")]).coalesce(1).write.parquet(f"{work}/src/d2")
+    assert totals("b") == [(7, 3, Decimal("5.00"))]
+    assert totals("b") == [(7, 3, Decimal("5.00"))]
+
+
 def test_change_log_with_frequent_snapshots(spark):
     work = new_work_dir(spark, "t-stream-compact")
     src, table, ckpt = f"{work}/src", f"{work}/table", f"{work}/ckpt"
