@@ -3,16 +3,24 @@
 ``JOB`` is the name of a function in ``paylens.plans.jobs``, ``ROOT`` the folder
 holding the tables, ``OUTPUT`` where the report is written as Parquet.
 ``--list`` prints the job names.
+
+``python -m paylens cycle TOPIC STORE`` runs the scheduled cycle over a folder of
+topic dump files (Parquet); run it again on the same store to take in new files.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
-from paylens.plans import jobs
+from paylens.plans import cycles, jobs
+from paylens.sources.store import Store
+from paylens.sources.topic_io import read_topic_stream
+
+FILES_PER_BATCH = 100
 
 
 def job_names() -> list[str]:
@@ -33,9 +41,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
-    if args.job not in job_names() or not args.root or not args.output:
+    if args.job not in ["cycle", *job_names()] or not args.root or not args.output:
         parser.error("give a known job, the input folder and an output folder")
     spark = SparkSession.builder.appName(f"paylens-{args.job}").getOrCreate()
+    if args.job == "cycle":
+        messages = read_topic_stream(spark, "parquet", FILES_PER_BATCH, path=args.root)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        print(cycles.scheduled_cycle(spark, messages, Store(args.output), now))
+        return
     getattr(jobs, args.job)(spark, args.root).write.mode("overwrite").parquet(args.output)
 
 
