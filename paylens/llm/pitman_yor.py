@@ -5,6 +5,11 @@ predicted from the five before it.  Every context is a restaurant whose
 customers are the symbols seen after it and whose tables are customers of the
 context shorter by one byte, its parent.  The seating is sampled by Gibbs
 sweeps and the predictive probabilities are averaged over the samples.
+
+Every context of the training texts has its restaurant, so the model grows
+with them.  The common ones are fitted together and sent to every task.  The
+others are fitted in groups, each with all restaurants below the same rare
+context, and their probabilities stay a table that is joined.
 """
 
 from __future__ import annotations
@@ -23,9 +28,12 @@ from paylens.sources.tables import read_table
 
 ORDER = 5
 END = 255
-#: A context has a restaurant if it holds this share of all customers, so there are at most 131,072 of each length.
-OPEN_SHARE = 2.0**-17
+#: Contexts with this share of all symbols, at most 1,048,576 of each length, are sent to every task.
+CONTEXT_SHARE = 2.0**-20
+#: Symbols in rare contexts that are fitted together, about.
+RARE_CELLS = 200_000
 STRENGTH = 1.0
+SEED = 1
 SWEEPS, BURN_IN = 10, 4
 #: Words with this share of all tokens, at most 65,536 of them, are sent to every task; the others are joined.
 COMMON_SHARE = 2.0**-16
@@ -87,7 +95,7 @@ def _merge(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of byte contexts with their symbol in training texts, and of words in all and in training texts."""
+    """Counts of byte contexts with their symbol, and of words, in all texts and in training texts."""
     grams: list[tuple[np.ndarray, np.ndarray]] = []
     words: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -112,8 +120,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             symbols, predicted, begins = _stream(part, before)
             before = symbols[-ORDER:]
             row = np.repeat(part.rows, np.diff(begins, append=len(symbols)))
-            keys, n = np.unique(_keys(symbols)[predicted & train[row]], return_counts=True)
-            grams.append((keys, np.stack([n, n], axis=1)))
+            marked = _keys(symbols) << np.uint64(1) | train[row]
+            marked, n = np.unique(marked[predicted], return_counts=True)
+            grams.append((marked >> np.uint64(1), np.stack([n, n * (marked & np.uint64(1)).astype(np.int64)], axis=1)))
             for found, word in ((grams, False), (words, True)):
                 if sum(len(k) for k, _ in found) > HELD:
                     found[:] = [_merge(found)]
@@ -128,12 +137,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Level:
-    """Restaurants of one context length: sorted contexts, their sorted dishes, and the averaged seating."""
+    """Restaurants of one context length: sorted contexts, their sorted dishes, and the averaged seating and tables."""
 
     contexts: np.ndarray
     cells: np.ndarray
     seated: np.ndarray
     passed: np.ndarray
+    tables: np.ndarray
 
 
 def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,89 +177,170 @@ def _tables(rng: np.random.Generator, customers: np.ndarray, opening: np.ndarray
     return tables
 
 
-def _fit(counts: list[tuple[np.ndarray, np.ndarray]], seed: int) -> list[Level]:
-    """Seat the customers; ``counts`` has for each context length the (context, symbol) keys and how often they occur."""
-    rng = np.random.default_rng(seed)
-    levels, direct, home, up, discounts = [], [], [], [], []
+def _seat(counts: list[tuple[np.ndarray, np.ndarray]], outside: list[np.ndarray], absent: list[np.ndarray] | None = None) -> list[Level]:
+    """Seat the customers.
+
+    ``counts`` has for each context length the sorted (context, symbol) cells
+    and how often they occur.  ``outside`` has the chance of a cell's symbol
+    in its parent if that is not among these restaurants, or else NaN.
+    ``absent`` customers sit in restaurants elsewhere.
+    """
+    rng = np.random.default_rng(SEED)
+    levels, direct, home, inner, up, discounts = [], [], [], [], [], []
     for n, (cells, total) in enumerate(counts):
         contexts, of = np.unique(cells >> np.uint64(8), return_inverse=True)
-        levels.append(Level(contexts, cells, np.zeros(len(cells)), np.zeros(len(contexts))))
-        direct.append(total.astype(np.float64))
+        levels.append(Level(contexts, cells, np.zeros(len(cells)), np.zeros(len(contexts)), np.zeros(len(cells))))
+        direct.append(total - absent[n] if absent else total.astype(np.float64))
         home.append(of)
-        up.append(np.searchsorted(counts[n - 1][0], cells & np.uint64((1 << 8 * n) - 1)) if n else np.zeros(len(cells), int))
+        inner.append(np.isnan(outside[n]))
+        up.append(np.searchsorted(counts[n - 1][0], cells[inner[n]] & np.uint64((1 << 8 * n) - 1)))
         if n:  # who has a restaurant of their own does not go to its parent
-            direct[n - 1] -= np.bincount(up[n], total, len(direct[n - 1]))
+            direct[n - 1] -= np.bincount(up[n], total[inner[n]], len(direct[n - 1]))
         ones, twos = (total == 1).sum(), (total == 2).sum()
         discounts.append(min(0.9, max(0.3, ones / max(1, ones + 2 * twos))))
     chance = [np.full(len(c), 1 / 256) for c, _ in counts]
     held = [np.bincount(h, minlength=len(x.contexts)).astype(np.float64) for h, x in zip(home, levels, strict=True)]
+
+    def above(n: int) -> np.ndarray:
+        found = outside[n].copy()
+        found[inner[n]] = chance[n - 1][up[n]]
+        return found
+
     for sweep in range(SWEEPS):
         customers = [d.copy() for d in direct]
         tables = [np.zeros(0)] * len(levels)
         for n in range(len(levels) - 1, -1, -1):
-            parent = chance[n - 1][up[n]] if n else np.full(len(customers[0]), 1 / 256)
-            opening = (STRENGTH + discounts[n] * held[n][home[n]]) * parent
+            opening = (STRENGTH + discounts[n] * held[n][home[n]]) * above(n)
             tables[n] = _tables(rng, customers[n], opening, discounts[n])
             held[n] = np.bincount(home[n], tables[n], len(levels[n].contexts))
             if n:
-                customers[n - 1] += np.bincount(up[n], tables[n], len(customers[n - 1]))
+                customers[n - 1] += np.bincount(up[n], tables[n][inner[n]], len(customers[n - 1]))
         for n, level in enumerate(levels):
             all_of = STRENGTH + np.bincount(home[n], customers[n], len(level.contexts))
             seated = (customers[n] - discounts[n] * tables[n]) / all_of[home[n]]
             passed = (STRENGTH + discounts[n] * held[n]) / all_of
-            chance[n] = seated + passed[home[n]] * (chance[n - 1][up[n]] if n else 1 / 256)
+            chance[n] = seated + passed[home[n]] * above(n)
             if sweep >= BURN_IN:
                 level.seated += seated / (SWEEPS - BURN_IN)
                 level.passed += passed / (SWEEPS - BURN_IN)
+                level.tables += tables[n] / (SWEEPS - BURN_IN)
     return levels
 
 
-def log_chances(levels: list[Level], keys: np.ndarray) -> np.ndarray:
-    """log10 of the averaged probability of each key's symbol in its context."""
-    chance = np.full(len(keys), 1 / 256)
+def chances(levels: list[Level], keys: np.ndarray, chance: np.ndarray | float = 1 / 256) -> tuple[np.ndarray, np.ndarray]:
+    """The averaged probability of each key's symbol in its context, and how many of the context's restaurants are known.
+
+    ``chance`` is what the symbol has outside of these restaurants.
+    """
+    chance, depth = np.broadcast_to(chance, len(keys)), np.zeros(len(keys), np.int64)
     for n, level in enumerate(levels):
         cells = keys & np.uint64((1 << 8 * (n + 1)) - 1)
         at, opened = _find(level.contexts, cells >> np.uint64(8))
+        depth += opened
         if len(level.contexts):
             place, known = _find(level.cells, cells)
             chance = np.where(opened, np.where(known, level.seated[place], 0) + level.passed[at] * chance, chance)
-    return np.log10(chance)
+    return chance, depth
 
 
-def fit(grams: DataFrame, seed: int = 1) -> list[Level]:
-    """Fit the model to ``grams`` (key, n): counts of symbols with the five before them.
+def _rare(batches: Iterator[pa.RecordBatch], levels: list[Level], groups: int) -> Iterator[pa.RecordBatch]:
+    """The keys in rare contexts; those below the same shortest rare context are in the same group."""
+    for batch in batches:
+        keys = batch.column(0).to_numpy().view(np.uint64)
+        depth = chances(levels, keys)[1]
+        some = np.flatnonzero(depth <= ORDER)
+        bits = (8 * depth[some]).astype(np.uint64)
+        top = (keys[some] >> np.uint64(8)) & ((np.uint64(1) << bits) - np.uint64(1)) | np.uint64(1) << bits
+        group = (top * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
+        yield pa.record_batch([pa.array(group.astype(np.int64)), *(c.take(pa.array(some)) for c in batch.columns)], ["group", "key", "trained"])
+
 
-    Contexts of every length that hold their share of the customers come to
-    Spark's driver; the share bounds their number, whatever the corpus.
+def _seat_rare(found: pa.Table, levels: list[Level], up: bool) -> pa.Table:
+    """Seat a group of rare contexts below the common ones.
+
+    Returns the log10 probability of each key; or with ``up``, for the cells
+    of common restaurants, how many of their customers sit in this group
+    without a table of their own.
+    """
+    order = np.argsort(found["key"].to_numpy())
+    keys, trained = found["key"].to_numpy()[order].view(np.uint64), found["trained"].to_numpy()[order]
+    depth = chances(levels, keys)[1]
+    counts, outside = [], []
+    for n in range(ORDER + 1):
+        below = depth <= n
+        cells, first, of = np.unique(keys[below] & np.uint64((1 << 8 * (n + 1)) - 1), return_index=True, return_inverse=True)
+        counts.append((cells, np.bincount(of, trained[below], len(cells)).astype(np.int64)))
+        outside.append(np.where(depth[below][first] == n, chances(levels, cells)[0], np.nan))
+    seated = _seat(counts, outside)
+    if not up:
+        own = np.log10(chances(seated, keys, chances(levels, keys)[0])[0])
+        return pa.table({"length": pa.array(np.full(len(keys), ORDER)), "key": pa.array(keys.view(np.int64)), "value": pa.array(own)})
+    rows = []
+    for n in range(1, ORDER + 1):
+        top = ~np.isnan(outside[n])
+        parent = (counts[n][0][top] & np.uint64((1 << 8 * n) - 1)).view(np.int64)
+        rows.append((np.full(len(parent), n - 1), parent, (counts[n][1] - seated[n].tables)[top]))
+    return pa.table([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["length", "key", "value"])
+
+
+def fit(grams: DataFrame) -> tuple[list[Level], DataFrame]:
+    """Fit the model to ``grams`` (key, n, trained): counts of symbols with the five before them.
+
+    Returns the restaurants of the common contexts, whose share bounds their
+    number whatever the corpus, and the log10 probabilities (key, value) of
+    all other keys.  The common ones are seated twice: the second time,
+    rare restaurants send them only their tables.
     """
     total = grams.agg(F.sum("n")).first()[0] or 0
     counts = []
     for n in range(ORDER + 1):
         key = F.col("key").bitwiseAND((1 << 8 * (n + 1)) - 1)
-        cells = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
+        cells = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
         restaurants = cells.groupBy(F.shiftright("key", 8)).agg(
-            F.sum("n").alias("all"), F.collect_list("key").alias("keys"), F.collect_list("n").alias("ns")
+            F.sum("n").alias("all"), F.collect_list("key").alias("keys"), F.collect_list("trained").alias("ns")
         )
-        found = restaurants.where(F.col("all") >= total * OPEN_SHARE).select("keys", "ns").toArrow()
+        found = restaurants.where(F.col("all") >= total * CONTEXT_SHARE).select("keys", "ns").toArrow()
         keys, ns = (found[c].combine_chunks().flatten().to_numpy() for c in ("keys", "ns"))
         order = np.argsort(keys)
         counts.append((keys[order].astype(np.uint64), ns[order]))
-    return _fit(counts, seed)
+    outside = [np.full(len(c), np.nan if n else 1 / 256) for n, (c, _) in enumerate(counts)]
+    groups = 1 + grams.count() // RARE_CELLS
+
+    def rare(levels: list[Level], up: bool) -> DataFrame:
+        shared = grams.sparkSession.sparkContext.broadcast(levels)
+        found = grams.select("key", "trained").mapInArrow(lambda b: _rare(b, shared.value, groups), "group bigint, key bigint, trained bigint")
+        return found.groupBy("group").applyInArrow(lambda t: _seat_rare(t, shared.value, up), "length bigint, key bigint, value double")
+
+    away = rare(_seat(counts, outside), True).groupBy("length", "key").agg(F.sum("value").alias("value")).toArrow()
+    length, key, value = (away[c].to_numpy() for c in ("length", "key", "value"))
+    absent = [np.zeros(len(c)) for c, _ in counts]
+    for n, (cells, _) in enumerate(counts):
+        absent[n][np.searchsorted(cells, key[length == n].astype(np.uint64))] = np.rint(value[length == n])
+    levels = _seat(counts, outside, absent)
+    return levels, cut(rare(levels, False).select("key", "value"))
 
 
 # --- scoring -----------------------------------------------------------------------------------
 
-SCORED = "id {}, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
+SCORED = "id {}, n_tokens bigint, n_known bigint, base double, score double, words array<bigint>, keys array<bigint>"
+
+
+def _lists(found: list[tuple[np.ndarray, np.ndarray]], size: int) -> pa.Array:
+    """A list for each row from (row, value) pairs in the order of rows."""
+    row, value = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, np.uint64))
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64)))
 
 
 def _score(batches: Iterator[pa.RecordBatch], levels: list[Level], common: np.ndarray, trained: np.ndarray, tokens: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Score texts; the base score and count of known tokens leave out the rare words, which are listed."""
+    """Score texts; rare words, and keys in rare contexts, are left out of the scores and listed."""
     cached = np.full(1 << CACHE_BITS, np.uint64(0xFFFFFFFFFFFFFFFF)), np.zeros(1 << CACHE_BITS)
     logs = np.log10((trained + 0.1) / least)
     for batch in batches:
         size = batch.num_rows
         n, known, base, score = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
         rare: list[tuple[np.ndarray, np.ndarray]] = []
+        apart: list[tuple[np.ndarray, np.ndarray]] = []
         before = np.full(ORDER, END, np.uint8)
         for part in slices(batch.column(1)):
             words = part.hashes()
@@ -265,21 +356,23 @@ def _score(batches: Iterator[pa.RecordBatch], levels: list[Level], common: np.nd
             slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
             chance, hit = cached[1][slot], cached[0][slot] == keys
             fresh, where = np.unique(keys[~hit], return_inverse=True)
-            value = log_chances(levels, fresh)
+            value, depth = chances(levels, fresh)
+            value = np.where(depth > ORDER, np.log10(value), np.nan)
             chance[~hit] = value[where]
             slot = ((fresh * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
             last = np.full(0, 0)
             if len(slot):  # of keys that share a slot, keep one, with its own value
                 slot, last = np.unique(slot, return_index=True)
             cached[0][slot], cached[1][slot] = fresh[last], value[last]
-            score[part.rows] += np.add.reduceat(np.where(predicted, chance, 0), begins)
-        row, word = (np.concatenate(x) for x in zip(*rare, strict=True)) if rare else (np.zeros(0, int), np.zeros(0, np.uint64))
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))]).astype(np.int32)
+            here = ~np.isnan(chance)
+            score[part.rows] += np.add.reduceat(np.where(predicted & here, chance, 0), begins)
+            other = np.flatnonzero(predicted & ~here)
+            apart.append((part.rows[np.searchsorted(begins, other, "right") - 1], keys[other]))
         columns = [
             batch.column(0), pa.array(n + 1), pa.array(known + (tokens > 0)), pa.array(base + np.log10((tokens + 0.1) / least)),
-            pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), pa.array(word.view(np.int64))),
+            pa.array(score), _lists(rare, size), _lists(apart, size),
         ]
-        yield pa.record_batch(columns, ["id", "n_tokens", "n_known", "base", "score", "rare"])
+        yield pa.record_batch(columns, ["id", "n_tokens", "n_known", "base", "score", "words", "keys"])
 
 
 def score_texts(texts: DataFrame) -> DataFrame:
@@ -295,7 +388,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
     texts = texts.select("id", "text", F.coalesce("train", F.lit(False)).alias("train"))
     counted = texts.select("text", "train").mapInArrow(_count, "word boolean, key bigint, n bigint, trained bigint")
     counts = cut(counted.groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained")))
-    levels = fit(counts.where(~F.col("word")))
+    levels, apart = fit(counts.where(~F.col("word")).drop("word"))
     words = counts.where("word").select(F.col("key").alias("word"), "n", "trained")
     seen = words.agg(F.sum("n"), F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
     ends = texts.where("train").count()
@@ -312,13 +405,13 @@ def score_texts(texts: DataFrame) -> DataFrame:
         .withColumn("at", F.monotonically_increasing_id())
     )
     n = F.coalesce("trained", F.lit(0))
-    rare = (
-        scored.select("at", F.explode("rare").alias("word"))
-        .join(words.where(F.col("n") < (seen[0] or 0) * COMMON_SHARE), "word", "left")
-        .groupBy("at")
-        .agg(F.sum(F.log10((n + 0.1) / least)).alias("more"), F.count_if(n > 0).alias("also"))
-    )
-    return scored.join(rare, "at", "left").select(
+    rare = scored.select("at", F.explode("words").alias("word")).join(words.where(F.col("n") < (seen[0] or 0) * COMMON_SHARE), "word", "left")
+    rare = rare.select("at", F.log10((n + 0.1) / least).alias("base"), (n > 0).cast("int").alias("known"), F.lit(0.0).alias("score"))
+    apart = scored.select("at", F.explode("keys").alias("key")).join(apart, "key")
+    rare = rare.union(apart.select("at", F.lit(0.0), F.lit(0), "value"))
+    rare = rare.groupBy("at").agg(F.sum("base").alias("more"), F.sum("known").alias("also"), F.sum("score").alias("further"))
+    scored = scored.join(rare, "at", "left").withColumn("score", F.col("score") + F.coalesce("further", F.lit(0.0)))
+    return scored.select(
         "id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("also", F.lit(0))).alias("n_known"),

@@ -64,10 +64,39 @@ def test_contexts_do_not_depend_on_where_texts_are_cut(texts):
 
 def test_probabilities_of_all_symbols_add_up_to_one(spark, texts):
     keys, n = np.unique(stream(texts, 1 << 20), return_counts=True)
-    levels = pitman_yor.fit(spark.createDataFrame(list(zip(keys.tolist(), n.tolist(), strict=True)), "key bigint, n bigint"))
+    rows = [(k, c, c) for k, c in zip(keys.tolist(), n.tolist(), strict=True)]
+    levels, _ = pitman_yor.fit(spark.createDataFrame(rows, "key bigint, n bigint, trained bigint"))
     for context in (keys[len(keys) // 2] >> 8, 0x0102030405, 0xFFFFFFFFFF):
         every = (np.uint64(context) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-        assert (10 ** pitman_yor.log_chances(levels, every)).sum() == pytest.approx(1)
+        assert pitman_yor.chances(levels, every)[0].sum() == pytest.approx(1)
+
+
+def test_probabilities_in_rare_contexts_add_up_to_one(spark, texts, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "CONTEXT_SHARE", 0.003)
+    monkeypatch.setattr(pitman_yor, "RARE_CELLS", 500)
+    keys, n = np.unique(stream(texts, 1 << 20), return_counts=True)
+    counts = dict(zip(keys.tolist(), n.tolist(), strict=True))
+    rare = (b" mer d", b"kidolu")  # the last byte is the symbol
+    asked = {int.from_bytes(r[:5], "big") << 8 | i for r in rare for i in range(256)}
+    rows = [(k, counts.get(k, 0), counts.get(k, 0)) for k in asked | counts.keys()]
+    _, apart = pitman_yor.fit(spark.createDataFrame(rows, "key bigint, n bigint, trained bigint"))
+    found = {r.key: 10**r.value for r in apart.collect()}
+    for r in rare:
+        context = int.from_bytes(r[:5], "big") << 8
+        assert sum(found[context | i] for i in range(256)) == pytest.approx(1)
+        assert found[context | r[5]] > 1 / 256
+
+
+def test_scores_hardly_depend_on_which_contexts_are_common(spark, texts, monkeypatch):
+    rows = spark.createDataFrame([(i, t, i % 5 != 0) for i, t in enumerate(texts)], "id int, text string, train boolean")
+
+    def scores(share):
+        monkeypatch.setattr(pitman_yor, "CONTEXT_SHARE", share)
+        return np.array([r.score for r in pitman_yor.score_texts(rows).orderBy("id").collect()])
+
+    together = scores(0.0)
+    assert scores(2.0) == pytest.approx(together)  # all apart, in one group
+    assert scores(0.002).sum() == pytest.approx(together.sum(), rel=0.02)
 
 
 def test_tables_follow_the_seating_of_single_customers():
