@@ -1,42 +1,43 @@
-"""Exact nearest-rank percentiles per group, computed from exact positions.
+"""Exact nearest-rank percentiles per group, computed from counts of equal values.
 
 ``percentile_disc`` would hold every value of a group in one task's memory.
-Here rows get exact positions within their group (``ranking``), the wanted
-ranks are computed from the group sizes, and only the rows at those ranks
-are kept and pivoted into columns.
+Here equal values are counted first, so a hot value is one row.  The counts
+of whole numbers tell which of them hold the wanted ranks, and only the
+values between those and the next whole number are put in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.timefns import hour_start, seconds_between
-from paylens.operators.ranking import with_positions
 
 
-def nearest_rank(percent: int, n):
+def nearest_rank(percent: int, n: Column) -> Column:
     """Position ``ceil(percent / 100 * n)`` in exact integer arithmetic, at least 1."""
     return F.greatest(F.floor((F.lit(percent) * n + 99) / 100).cast("bigint"), F.lit(1))
 
 
 def exact_percentiles(df: DataFrame, group_col: str, value_col: str, percents: dict[str, int]) -> DataFrame:
-    """Per group: ``transaction_count`` and, for each name in ``percents``, the nearest-rank percentile."""
-    pos = with_positions(df.select(group_col, value_col), [group_col], [value_col])
-    hits = [F.col("_pos") == nearest_rank(f, F.col("_group_rows")) for f in percents.values()]
-    wanted = pos.filter(hits[0] if len(hits) == 1 else _any(hits))
-    aggs = [
-        F.max(F.when(F.col("_pos") == nearest_rank(f, F.col("_group_rows")), F.col(value_col))).alias(name)
-        for name, f in percents.items()
-    ]
-    return wanted.groupBy(group_col).agg(F.first("_group_rows").alias("transaction_count"), *aggs)
-
+    """Per group: ``transaction_count`` and, for each name in ``percents``, the nearest-rank percentile.
 
-def _any(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    Groups and values must not be null.
+    """
+    counts = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_whole", F.floor(value_col))
+    group = Window.partitionBy(group_col)
+    wholes = counts.groupBy(group_col, "_whole").agg(F.sum("_n").alias("_in"))
+    wholes = wholes.withColumns({"_upto": F.sum("_in").over(group.orderBy("_whole")), "_rows": F.sum("_in").over(group)})
+    ranks = {name: nearest_rank(p, F.col("_rows")) for name, p in percents.items()}
+    holds = reduce(or_, [(r <= F.col("_upto")) & (r > F.col("_upto") - F.col("_in")) for r in ranks.values()])
+    wholes = wholes.where(holds).select(group_col, "_whole", "_rows", (F.col("_upto") - F.col("_in")).alias("_before"))
+    inside = F.sum("_n").over(Window.partitionBy(group_col, "_whole").orderBy(value_col))
+    placed = counts.join(wholes, [group_col, "_whole"]).withColumn("_pos", F.col("_before") + inside)
+    found = [F.min(F.when(F.col("_pos") >= r, F.col(value_col))).alias(name) for name, r in ranks.items()]
+    return placed.groupBy(group_col).agg(F.first("_rows").alias("transaction_count"), *found)
 
 
 def hourly_latency_percentiles(clean: DataFrame) -> DataFrame:
@@ -53,7 +54,6 @@ def hourly_latency_percentiles(clean: DataFrame) -> DataFrame:
     )
 
 
-
 # DuckDB statement computing the same nearest-rank percentiles with a plain ranking window.
 HOURLY_LATENCY_PERCENTILES_SQL = """
 WITH r AS (

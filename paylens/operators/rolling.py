@@ -29,7 +29,7 @@ def rolling_average(clean: DataFrame, preceding: int = 500, block_rows: int = 1_
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed preceding")
     frame = preceding + 1
-    pos = with_positions(clean.select(*ORDER), [], ORDER).drop("_group_rows")
+    pos = with_positions(clean.select(*ORDER), ORDER)
     home = F.floor((F.col("_pos") - 1) / block_rows)
     # The last `preceding` rows of each block are also sent to the next block as its halo;
     # one pass emits both copies.

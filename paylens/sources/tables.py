@@ -1,6 +1,7 @@
 """Readers for the tables the jobs consume, all taken from a folder given by the caller.
 
-Each table is one Parquet dataset named ``<name>.parquet`` in the folder.
+Each table is one dataset named ``<name>.parquet`` in the folder, or has the
+name of another format; tables of a database are read over JDBC.
 Reads are lazy: Catalyst prunes the columns and pushes the filters of the
 query into the scan.
 """
@@ -21,16 +22,32 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet`` with its declared schema (no inference pass)."""
-    reader = spark.read
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Scan ``<root>/<name>.<fmt>`` with its declared schema (no inference pass).
+
+    With ``fmt="jdbc"``, ``root`` is the database's URL.  Give
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
+    to read a large table in several tasks.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    if fmt == "jdbc":
+        return reader.options(url=root, dbtable=name).load()
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    return reader.load(table_path(root, name, fmt))
+
+
+def write_documents(docs: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
+    """Add documents to a folder, or to a search index through its connector.
+
+    An index replaces documents of the same key if its connector is told the
+    key column, as by ``**{"es.mapping.id": "doc_id"}``.
+    """
+    docs.write.format(fmt).mode("append").options(**options).save(target)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from paylens.operators import approx
 from paylens.plans import jobs
 from tests.conftest import data_dir
 
@@ -38,6 +40,12 @@ def test_distinct_transactions(spark, scale):
     assert r.clean_rows == n and abs(r.distinct_transactions - d) <= 0.02 * d
 
 
+def test_distinct_transactions_over_many_sets(spark):
+    sets = spark.range(300 * 60_000).select((F.col("id") % 300).alias("set"), F.xxhash64("id").alias("transaction_id"))
+    worst = sets.groupBy("set").agg(approx.distinct_estimate("transaction_id", approx.DISTINCT_IDS_LG_K).alias("n"))
+    assert worst.agg(F.max(F.abs(F.col("n") - 60_000))).first()[0] <= 0.02 * 60_000
+
+
 def _rank_ok(values, got, percent):
     values = sorted(values)
     n = len(values)

@@ -184,7 +184,7 @@ def test_rolling_mean_across_many_blocks(spark):
 
 
 def test_exact_percentiles_of_one_hot_hour(spark):
-    # One made-up hour holding every row: the group spans all range partitions.
+    # One made-up hour holding every row.
     import math
     import random
 
@@ -241,3 +241,12 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<amount:decimal(10,2),event_time:timestamp_ntz>" in plan
     # Partial aggregation before the only shuffle.
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_sum(amount" in plan
+
+
+def test_tables_and_documents_in_another_format(spark):
+    docs = tables.metric_docs(spark, data_dir("odd"))
+    folder = new_work_dir(spark, "t-format")
+    half = F.col("seq_no") % 2 == 0
+    for part in (docs.where(half), docs.where(~half)):
+        tables.write_documents(part, f"{folder}/metric_docs.csv", "csv", header="true")
+    assert_same_rows(tables.read_table(spark, folder, "metric_docs", "csv", header="true").collect(), docs.collect())
