@@ -35,8 +35,8 @@ RARE_CELLS = 200_000
 STRENGTH = 1.0
 SEED = 1
 SWEEPS, BURN_IN = 10, 4
-#: Words with this share of all tokens, at most 65,536 of them, are sent to every task; the others are joined.
-COMMON_SHARE = 2.0**-16
+#: Words with this share of all tokens, at most 1,048,576 of them, are sent to every task; the others are joined.
+COMMON_SHARE = 2.0**-20
 #: Distinct counts that a task holds before it passes them on.
 HELD = 4_000_000
 CACHE_BITS = 20
