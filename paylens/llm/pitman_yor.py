@@ -38,7 +38,9 @@ SWEEPS, BURN_IN = 10, 4
 #: Words with this share of all tokens, at most 1,048,576 of them, are sent to every task; the others are joined.
 COMMON_SHARE = 2.0**-20
 #: Distinct counts that a task holds before it passes them on.
-HELD = 4_000_000
+HELD = 2_000_000
+#: Bytes of text that are worked on at once, each with some 100 bytes of arrays.
+AT_ONCE = 1 << 20
 CACHE_BITS = 20
 
 
@@ -111,7 +113,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         train = batch.column(1).to_numpy(zero_copy_only=False)
         before = np.full(ORDER, END, np.uint8)
-        for part in slices(batch.column(0)):
+        for part in slices(batch.column(0), AT_ONCE):
             keys, all_of = np.unique(part.hashes(), return_counts=True)
             mine, own = np.unique(part.hashes()[train[part.row]], return_counts=True)
             trained = np.zeros(len(keys), np.int64)
@@ -342,7 +344,7 @@ def _score(batches: Iterator[pa.RecordBatch], levels: list[Level], common: np.nd
         rare: list[tuple[np.ndarray, np.ndarray]] = []
         apart: list[tuple[np.ndarray, np.ndarray]] = []
         before = np.full(ORDER, END, np.uint8)
-        for part in slices(batch.column(1)):
+        for part in slices(batch.column(1), AT_ONCE):
             words = part.hashes()
             at, found = _find(common, words)
             n += np.bincount(part.row, minlength=size)
