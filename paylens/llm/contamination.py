@@ -18,8 +18,8 @@ from paylens.sources.tables import read_table
 
 #: Longer items are compared piece by piece; a passage is two pieces long and they overlap by half.
 PIECE = 128
-#: A passage is compared if it holds this many of the rarest words of some piece.
-RAREST, SHARED = 8, 3
+#: Passages are looked up by the rarest words of a piece, so many that a match holds at least this many of them.
+SHARED = 3
 #: Pieces that share one latent space, which has a dimension for each of them.
 GROUP = 256
 EXTRA = 10
@@ -76,39 +76,78 @@ def _frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return total
 
 
-def _passages(texts: DataFrame, pieces: list[Piece], rarest: list[np.ndarray], length: int) -> DataFrame:
-    """(id, group, words): passages that hold enough of the rarest words of a piece, once for each group of pieces."""
-    anchors = np.concatenate(rarest)
-    owners = np.repeat(np.arange(len(pieces)), [len(r) for r in rarest])
-    order = np.argsort(anchors, kind="stable")
-    anchors, owners = anchors[order], owners[order]
-    needed = np.array([min(SHARED, len(r)) for r in rarest])
+@dataclass
+class Lists:
+    """Lists of numbers one after the other, each number with a count."""
+
+    begins: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
+
+    def of(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all numbers of the lists ``which``: the place in ``which``, the number and its count."""
+        low, sizes = self.begins[which], np.diff(self.begins)[which]
+        entry = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+        return np.repeat(np.arange(len(which)), sizes), self.values[entry], self.counts[entry]
+
+
+def _lists(owners: np.ndarray, values: np.ndarray, counts: np.ndarray, size: int) -> Lists:
+    order = np.argsort(owners, kind="stable")
+    return Lists(np.searchsorted(owners[order], np.arange(size + 1)), values[order], counts[order])
+
+
+def _passages(texts: DataFrame, pieces: list[Piece], vocabulary: np.ndarray, frequencies: np.ndarray) -> DataFrame:
+    """(id, group, words): passages that hold enough words of a piece to match it, once for each group of pieces.
+
+    A match has a least number of the piece's words in order, so a passage
+    with fewer of them in any order cannot be one; no other is left out.
+    """
+    length = max(len(p.words) for p in pieces)
+    least = np.array([sum(n / len(p.words) < PARAPHRASE for n in range(len(p.words))) for p in pieces])
+    shared = np.minimum(SHARED, least)
+    owners, held, times, rare = [], [], [], []
+    for i, p in enumerate(pieces):
+        at, n = np.unique(np.searchsorted(vocabulary, np.array(p.words, np.uint64)), return_counts=True)
+        order = np.argsort(frequencies[at], kind="stable")
+        at, n = at[order], n[order]
+        owners.append(np.full(len(at), i))
+        held.append(at)
+        times.append(n)
+        # All but these words are too few for a match, by the number that it shares of these.
+        rare.append(np.cumsum(n) - n < len(p.words) - least[i] + shared[i])
+    owner, word, n, some = (np.concatenate(x) for x in (owners, held, times, rare))
+    words_of = _lists(owner, word, n, len(pieces))
+    pieces_of = _lists(word[some], owner[some], n[some], len(vocabulary))
+
+    def candidates(row: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Where passages begin that can match, each with a group of pieces."""
+        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+        hit = np.flatnonzero(vocabulary[at] == words)
+        first = np.searchsorted(row, row[hit])
+        start = hit - (hit - first) % length
+        # Each word lies in the passage that begins with its block and in the one before.
+        later = start > first
+        known = np.unique(np.concatenate([start, start[later] - length]) * len(vocabulary) + np.concatenate([at[hit], at[hit][later]]))
+        start, at = np.divmod(known, len(vocabulary))
+        which, piece, n = pieces_of.of(at)
+        pairs, of = np.unique(start[which] * len(pieces) + piece, return_inverse=True)
+        pairs = pairs[np.bincount(of, n, len(pairs)) >= shared[pairs % len(pieces)]]
+        start, piece = np.divmod(pairs, len(pieces))
+        which, at, n = words_of.of(piece)
+        sought = start[which] * len(vocabulary) + at
+        there = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought if len(known) else sought > 0
+        enough = np.bincount(which[there], n[there], len(pairs)) >= least[piece]
+        return np.unique(np.stack([start[enough], piece[enough] // GROUP]), axis=1).T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, groups, passages = [], [], []
             for row, words, _ in whole_texts(batch.column(1), MARKS):
-                low, high = np.searchsorted(anchors, words), np.searchsorted(anchors, words, "right")
-                hit = np.flatnonzero(low < high)
-                if not len(hit):
-                    continue
-                times = (high - low)[hit]
-                entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low[hit], times)
-                begins = np.searchsorted(row, row[hit])
-                block = np.repeat((hit - begins) // length, times)
-                first = np.repeat(begins, times)
-                # Each word lies in the passage that begins with its block and in the one before.
-                every = np.stack([np.tile(first, 2), np.concatenate([block, block - 1]), np.tile(owners[entry], 2), np.tile(entry, 2)])
-                every = np.unique(every[:, every[1] >= 0], axis=1)
-                found, count = np.unique(every[:3], axis=1, return_counts=True)
-                found = found[:, count >= needed[found[2]]]
-                found[2] //= GROUP
-                for start, block_of, group in np.unique(found, axis=1).T.tolist():
-                    a = start + block_of * length
-                    b = min(a + 2 * length, int(np.searchsorted(row, row[start], "right")))
+                for start, group in candidates(row, words).tolist():
+                    end = min(start + 2 * length, int(np.searchsorted(row, row[start], "right")))
                     at.append(row[start])
                     groups.append(group)
-                    passages.append(words[a:b].view(np.int64))
+                    passages.append(words[start:end].view(np.int64))
             if at:
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(at)), pa.array(groups, pa.int64()), pa.array(passages, pa.list_(pa.int64()))], ["id", "group", "words"]
@@ -225,8 +264,7 @@ def matches(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts = _frequencies(texts, vocabulary)
     weights = np.log((texts.count() + 1) / (counts + 1)) + 0.01
     at = [np.unique(np.searchsorted(vocabulary, np.array(p.words, np.uint64))) for p in pieces]
-    rarest = [vocabulary[a[np.argsort(counts[a], kind="stable")[:RAREST]]] for a in at]
-    passages = cut(_passages(texts, pieces, rarest, max(len(p.words) for p in pieces)))
+    passages = cut(_passages(texts, pieces, vocabulary, counts))
     found = []
     for group in range(0, len(pieces), GROUP):
         own = pieces[group : group + GROUP]

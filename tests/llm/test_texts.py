@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -37,6 +38,22 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     assert contamination.matches(documents.where("false"), benchmark).count() == 0
 
 
+def test_paraphrases_without_the_rarest_words_are_found(spark):
+    rng = random.Random(5)
+    texts, items = [prose(rng, 400) for _ in range(40)], [prose(rng, n) for n in (30, 35, 40, 59) * 5]
+    seen = Counter(w for t in texts for w in set(t.split()))
+    for i, item in enumerate(items):  # a third of the words replaced, the rarest first, the last six kept
+        words = item.split()
+        for at in sorted(range(len(words) - 6), key=lambda j: seen[words[j]])[: len(words) // 3]:
+            words[at] = f"other{at}"
+        texts[i] += " " + " ".join(words) + " " + texts[i + 20]
+    documents = spark.createDataFrame([*enumerate(texts)], "id bigint, text string")
+    rows = [(i, t, " ".join(t.split()[-6:])) for i, t in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, "item_id bigint, text string, answer string")
+    got = {(r.id, r.item_id) for r in contamination.matches(documents, benchmark).collect()}
+    assert got == {(i, i) for i in range(20)}
+
+
 def longest(a, b):
     rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
