@@ -107,6 +107,21 @@ def test_without_an_article_lines_shared_with_the_nearest_page_go(spark):
     assert got == {i: f"Text {i}\nAlso {i}" for i in range(4)} | {9: "Our site\nText 9\nAlso 9\nAll rights", 10: "Copy", 11: "Copy"}
 
 
+def test_the_nearest_page_may_have_any_path_and_mark_an_article(spark, request):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that neighbours lie in different tasks
+    request.addfinalizer(lambda: spark.conf.unset(coalesce))
+    page = "<body><div>Our {1}</div><p>Text {0}</p><div>All rights</div></body>"
+    urls = ["news/first-story", "news/second-story", "news/third", "sport/cup?id=1", "sport/goal"]
+    rows = [(i, f"https://h.example/{u}", page.format(i, "site")) for i, u in enumerate(urls)]
+    rows += [rows[0], (5, "https://shop.example/a", page.format(5, "shop")), (6, "https://shop.example/b/c", page.format("<article>6</article>", "shop"))]
+    rows += [(100 + i, f"https://large.example/{i * 7919 % 1000}/{i}", page.format(i, "site")) for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(7)
+    got = [(r.page_id, r.text) for r in html.extract(pages).collect()]
+    expected = [(i, f"Text {i}") for i in (0, 0, 1, 2, 3, 4, 5)] + [(6, "6")] + [(100 + i, f"Text {i}") for i in range(300)]
+    assert sorted(got) == expected
+
+
 def response(body: bytes, http: str = "Content-Type: text/html; charset=latin-1", more: str = "") -> bytes:
     block = f"HTTP/1.1 200 OK\r\n{http}\r\n\r\n".encode() + body
     head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/\r\n{more}Content-Length: {len(block)}\r\n\r\n"
