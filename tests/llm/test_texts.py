@@ -73,7 +73,7 @@ def test_common_subsequences_are_longest():
 
 
 def test_licence_notices_are_found_in_lines_paragraphs_and_whole_texts(spark):
-    mit = next(t for n, t in licences.TEMPLATES if n == "MIT" and len(t) > 99)
+    mit = next(t for n, t in licences.NOTICES if n == "MIT" and len(t) > 99)
     words = mit.split()
     texts = [
         "Some text.\nReleased under the MIT licence.\nMore text here.",
@@ -87,6 +87,27 @@ def test_licence_notices_are_found_in_lines_paragraphs_and_whole_texts(spark):
     assert got == {(1, "MIT"): (1.0, 2, 5), (2, "MIT"): (1.0, 2, len(words) + 1), (3, "GPL-3.0"): (1.0, 0, 12), (3, "CC-BY-4.0"): (1.0, 12, 6)}
 
 
+def test_standard_notices_and_full_texts_are_found(spark):
+    full = {n: t for n, t in licences.TEMPLATES if len(t) > 1000}
+    assert {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "MPL-2.0", "Unlicense"} <= full.keys()
+    texts = [(n, n, "Copyright 2020 A. Author\n\n" + t) for n, t in full.items()]
+    gnu = """/* A tool.
+     *
+     * This program is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU {}General Public License as published by
+     * the Free Software Foundation, either version 3 of the License, or
+     * (at your option) any later version.
+     */
+    int main() { return 0; }"""
+    texts += [("notice", n, gnu.replace("{}", kind)) for n, kind in (("GPL-3.0", ""), ("LGPL-3.0", "Lesser "), ("AGPL-3.0", "Affero "))]
+    texts += [("line", "BSD-2-Clause", "# SPDX-License-Identifier: BSD-2-Clause\nimport os"), ("line", "GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later")]
+    df = spark.createDataFrame([(i, t) for i, (_, _, t) in enumerate(texts)], "id int, text string")
+    best = {}
+    for r in licences.scan(df).collect():
+        best[r.id] = max(best.get(r.id, (0, "")), (r.n_words, r.licence))
+    assert {i: name for i, (_, name) in best.items()} == {i: name for i, (_, name, _) in enumerate(texts)}
+
+
 def test_the_article_of_a_page_is_extracted(spark):
     # Invented pages with common kinds of furniture.
     page = """<!DOCTYPE html><html><head><title>T</title><script>var a="<p>x</p>";</script></head><body>
