@@ -129,7 +129,7 @@ def mixed(documents: DataFrame, **target: float) -> DataFrame:
     texts are neither sorted nor joined.
     """
     rows, sources = plan(documents, **target)
-    reached = mix(rows, sources).where("turn >= 1").groupBy(F.col("source").alias("from"), "turn").agg(F.max("order").alias("upto"))
+    reached = mix(rows, sources).groupBy(F.col("source").alias("from"), "turn").agg(F.max("order").alias("upto"))
     reached = reached.groupBy("from").agg(F.map_from_entries(F.collect_list(F.struct("turn", "upto"))).alias("upto"))
     limits = sources.select("source", "whole").join(reached, F.col("source").eqNullSafe(F.col("from")), "left").drop("from")
     taken = documents.select(F.struct("*").alias("document"), "source", _key().alias("key"))

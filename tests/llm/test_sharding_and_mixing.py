@@ -76,6 +76,13 @@ def test_a_mix_has_its_weights_and_keeps_the_repetition_limit(documents, monkeyp
     assert Counter(r.doc_id for r in again.collect()) == used
 
 
+def test_a_budget_below_the_tokens_of_a_source_uses_a_part_of_it(documents):
+    rows, sources = mixing.plan(documents, budget=400.0)
+    assert sources.where("whole = 0 and budget > 0").count() > 0
+    used = Counter(r.doc_id for r in mixing.mix(rows, sources).collect())
+    assert used and Counter(r.doc_id for r in mixing.mixed(documents, budget=400.0).collect()) == used
+
+
 def test_the_exponent_meets_an_entropy(spark):
     tokens = [700, 200, 60, 40]
     found = mixing.solve(spark.createDataFrame([(t,) for t in tokens], "tokens bigint"), entropy=0.9)
