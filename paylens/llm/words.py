@@ -1,7 +1,7 @@
 """Words of whole columns of text at once, as numpy arrays.
 
 A word is a run of bytes other than space and the control characters 9 to 13,
-with A-Z in lower case.  Texts are taken in slices of a few megabytes, so
+with A-Z in lower case unless the caller says otherwise.  Texts are taken in slices of a few megabytes, so
 memory does not grow with a batch or with the length of one text.
 """
 
@@ -20,6 +20,8 @@ WHITE[[9, 10, 11, 12, 13, 32]] = True
 MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: For texts whose words keep their case.
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 #: Odd multiplier of the word hash, and its inverse modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
@@ -88,11 +90,13 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at.astype(np.int64), np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def whole_texts(texts: pa.Array, parting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def whole_texts(
+    texts: pa.Array, parting: np.ndarray, letters: np.ndarray = LOWER
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, hash and line of the words of some whole texts at a time; lines count on from text to text."""
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     lines = 0
-    for part in slices(texts, parting=parting):
+    for part in slices(texts, parting=parting, letters=letters):
         line = lines + np.cumsum(part.text == 10)
         held.append((part.row, part.hashes(), line[part.start] if len(line) else part.row))
         lines = int(line[-1]) if len(line) else lines
@@ -101,7 +105,9 @@ def whole_texts(texts: pa.Array, parting: np.ndarray) -> Iterator[tuple[np.ndarr
             held = []
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES, parting: np.ndarray = WHITE) -> Iterator[Slice]:
+def slices(
+    texts: pa.Array, limit: int = SLICE_BYTES, parting: np.ndarray = WHITE, letters: np.ndarray = LOWER
+) -> Iterator[Slice]:
     """Cut a column into slices of about ``limit`` bytes; a longer text is cut between words."""
     if not len(texts):
         return
@@ -110,14 +116,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES, parting: np.ndarray = WHIT
     while row < len(texts):
         until = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
         if at[until] - at[row] <= limit:
-            yield _slice(data, at[row : until + 1], np.arange(row, until), True, True, parting)
+            yield _slice(data, at[row : until + 1], np.arange(row, until), True, True, parting, letters)
         else:
             low, high = int(at[row]), int(at[row + 1])
             while high > low and WHITE[data[high - 1]]:  # so that every part holds a word
                 ahead = ~WHITE[data[max(low, high - limit) : high]]
                 high = max(low, high - limit) + (int(np.flatnonzero(ahead)[-1]) + 1 if ahead.any() else 0)
             if low == high:
-                yield _slice(data, np.array([low, low]), np.array([row]), True, True, parting)
+                yield _slice(data, np.array([low, low]), np.array([row]), True, True, parting, letters)
             while low < high:
                 cut = min(low + limit, high)
                 while cut < high:  # on to the next white space
@@ -125,13 +131,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES, parting: np.ndarray = WHIT
                     cut = cut + int(gaps[0]) if len(gaps) else min(cut + limit, high)
                     if len(gaps):
                         break
-                yield _slice(data, np.array([low, cut]), np.array([row]), bool(low == at[row]), cut == high, parting)
+                yield _slice(data, np.array([low, cut]), np.array([row]), bool(low == at[row]), cut == high, parting, letters)
                 low = cut
         row = until
 
 
-def _slice(data: np.ndarray, at: np.ndarray, rows: np.ndarray, first: bool, last: bool, parting: np.ndarray) -> Slice:
-    text = LOWER[data[at[0] : at[-1]]]
+def _slice(
+    data: np.ndarray, at: np.ndarray, rows: np.ndarray, first: bool, last: bool, parting: np.ndarray, letters: np.ndarray
+) -> Slice:
+    text = letters[data[at[0] : at[-1]]]
     at = at - at[0]
     inside = ~parting[text]
     begins = inside.copy()
