@@ -38,13 +38,13 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
 _NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-# JSON values as written: strings, numbers and words, and containers nested up to eight deep.
+# Pieces of JSON text.  Every loop over several pieces is possessive: the matcher then takes them one
+# after the other, where it would otherwise recurse once for each and end the executor on a long payload.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_CONTAINER = r"[\[{][^\[\]{}]*+[\]}]"
-for _ in range(8):
-    _CONTAINER = r"[\[{](?:[^\[\]{}\"]++|" + _STRING + "|" + _CONTAINER + r")*+[\]}]"
-_VALUE = "(?:" + _STRING + r"|[^\s,\[\]{}\"]++|" + _CONTAINER + ")"
-_MEMBERS = r"^\s*+\{\s*+(?:" + _STRING + r"\s*+:\s*+" + _VALUE + r"\s*+,\s*+)*"
+_SCALAR = "(?:" + _STRING + r'|[^\s,:\[\]{}"]++)'
+_FLAT = r"[\[{](?:" + _SCALAR + r"|[\s,:]++)*+[\]}]"
+_VALUE = "(?:" + _SCALAR + "|" + _FLAT + r"|[\[{](?:" + _SCALAR + r"|[\s,:]++|" + _FLAT + r")*+[\]}])"
+_TOKEN = _STRING + r'|[\[\]{}:,]|\s++|[^\s,:\[\]{}"]++'
 
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -60,13 +60,49 @@ def parse_object(text: Column) -> Column:
     """Top-level JSON object as ``map<string,variant>``; null for anything that is not exactly one object.
 
     Spark's reader stops after the first value, so the text is read as the
-    first element of an array, which a known second element must close.
+    first element of an array, which a known second element must close.  Its
+    key is the text's own digest, which the text cannot hold.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":1}]')), "array<map<string,variant>>", JSON_OPTIONS)
-    whole = (F.size(parsed) == 2) & parsed[0].isNotNull() & F.map_contains_key(parsed[1], "end")
+    end = F.sha2(text.cast("binary"), 256)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), end, F.lit('":1}]')), "array<map<string,variant>>", JSON_OPTIONS)
+    whole = (F.size(parsed) == 2) & parsed[0].isNotNull() & F.map_contains_key(parsed[1], end)
     return F.when(whole, parsed[0])
 
 
+def _key(name: str) -> str:
+    """Pattern of a field's name in JSON text, where any character may be written as an escape."""
+    return '"' + "".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) + '"'
+
+
+def member_text(text: str, name: str) -> Column:
+    """The value of a top-level member exactly as the JSON text writes it; the last one if the name is repeated.
+
+    The column ``text`` must hold one valid object with such a member.  One
+    pass of a pattern finds it if no value is nested more than two deep;
+    other texts are cut into tokens, and the member is found by counting
+    brackets: it lies between a colon and the next comma or bracket outside of
+    other values.
+    """
+    members = (
+        r"^\s*+\{(?:\s*+(?:" + _key(name) + r"\s*+:\s*+(" + _VALUE + ")|" + _STRING + r"\s*+:\s*+" + _VALUE + r")\s*+,?+)*+\s*+\}\s*+$"
+    )
+    tokens = f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+    ends = "s.depth = 1 and t in (',', '}')"
+    return F.expr(f"""coalesce(nullif(regexp_extract({text}, r'{members}', 1), ''), aggregate(
+        {tokens},
+        named_struct('at', 1, 'depth', 0, 'named', false, 'open', 0, 'start', 0, 'size', 0),
+        (s, t) -> named_struct(
+            'at', s.at + 1,
+            'depth', s.depth + case when t in ('{{', '[') then 1 when t in ('}}', ']') then -1 else 0 end,
+            'named', if(s.depth = 1 and startswith(t, '"'), rlike(t, r'^{_key(name)}$'), s.named),
+            'open', case when s.depth = 1 and t = ':' and s.named then s.at + 1 when {ends} then 0 else s.open end,
+            'start', if({ends} and s.open > 0, s.open, s.start),
+            'size', if({ends} and s.open > 0, s.at - s.open, s.size)
+        ),
+        s -> btrim(array_join(slice({tokens}, s.start, s.size), ''), ' \\t\\r\\n')
+    ))""")
+
+
 @dataclass(frozen=True)
 class FieldValue:
     """Kind and text of one event field, plus the variant it came from."""
@@ -88,10 +124,10 @@ def field_parts(obj: Column, name: str) -> dict[str, Column]:
     }
 
 
-def field_value(text: Column, name: str, present: Column, value: Column, vtype: Column, as_text: Column) -> FieldValue:
+def field_value(text: str, name: str, present: Column, value: Column, vtype: Column, as_text: Column) -> FieldValue:
     """Classify a top-level field of a parsed payload and render it as text.
 
-    Takes the columns of ``field_parts``.  Strings give their unescaped
+    Takes the name of the payload's text column and the columns of ``field_parts``.  Strings give their unescaped
     content, numbers, objects and arrays their JSON text as written, booleans
     ``true``/``false``.
     """
@@ -104,12 +140,10 @@ def field_value(text: Column, name: str, present: Column, value: Column, vtype:
         .when(vtype.isin("DOUBLE", "FLOAT") | vtype.startswith("DECIMAL"), F.lit(FLOAT))
         .otherwise(F.lit(OTHER))
     )
-    # Spark re-formats numbers and containers (1.50 becomes 1.5), so their text is taken from the payload.
-    raw = F.regexp_extract(text, _MEMBERS + '"' + name + r'"\s*+:\s*+(' + _VALUE + ")", 1)
+    # Spark re-formats numbers and containers (1.50 becomes 1.5, -0 becomes 0), so their text is taken from the payload.
+    written = value.isNotNull() & (kind.isin(FLOAT, OTHER) | ((kind == INT) & (as_text == "0")))
     rendered = (
-        F.when(kind.isin(ABSENT, NULL), F.lit(None).cast("string"))
-        .when(kind.isin(FLOAT, OTHER) & value.isNotNull(), F.coalesce(F.nullif(raw, F.lit("")), as_text))
-        .otherwise(as_text)
+        F.when(kind.isin(ABSENT, NULL), F.lit(None).cast("string")).when(written, member_text(text, name)).otherwise(as_text)
     )
     return FieldValue(kind=kind, text=rendered, value=value)
 

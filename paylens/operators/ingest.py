@@ -35,7 +35,7 @@ def _decoded(messages: DataFrame, keep: list[str]) -> DataFrame:
     cols = []
     for name in P.EVENT_FIELDS:
         fv = P.field_value(
-            F.col("_text"), name, *[F.col(f"_{part}_{name}") for part in ("present", "value", "vtype", "as_text")]
+            "_text", name, *[F.col(f"_{part}_{name}") for part in ("present", "value", "vtype", "as_text")]
         )
         cols += [fv.kind.alias(f"_k_{name}"), fv.text.alias(f"_t_{name}"), fv.value.alias(f"_v_{name}")]
     return staged.select(*keep, "_obj", F.array_distinct(F.map_keys("_obj")).alias("_keys"), *cols)

@@ -22,6 +22,7 @@ def messages(spark):
 def test_only_exactly_one_object_is_accepted(messages):
     one = "{" + BASE + "}"
     bad = [one + one, one + "," + one, one + " junk}", one + "] junk}", one + "],[" + one, one + ",", "[" + one + "]", "1", ""]
+    bad += [one + ',{"end":1}]', one + ',{"end":1}', one + ',{"end":1}]' + one]
     good = [one, " \n" + one + "\t "]
     reasons = [r.reason for r in ingest.normalize_messages(messages(bad + good)).orderBy("msg_offset").collect()]
     assert reasons == ["malformed"] * len(bad) + [None] * len(good)
@@ -39,13 +40,31 @@ def test_only_exactly_one_object_is_accepted(messages):
         ('{"status": []}', "status", "[]"),
         ('{"status": "caf\\u00e9 "}', "status", "café "),
         ('{"status": null}', "status", None),
+        ('{"user_id": -0, "amount": 1}', "user_id", "-0"),
+        ('{"am\\u006fu\\u006Et": 1.50, "x": [[[[1]]]]}', "amount", "1.50"),
+        ('{"am\\u006funt": 1.50, "amount": 2.50, "note": "amount"}', "amount", "2.50"),
+        ('{"x": ' + "[" * 100 + "]" * 100 + ', "amount": 1.50 , "y": "amount"}', "amount", "1.50"),
+        ('{"status":\t' + '{"a": [ 1.50,' * 50 + '"]}"' + "]}" * 50 + " \n}", "status", '{"a": [ 1.50,' * 50 + '"]}"' + "]}" * 50),
+        ('{"note": "' + "\\n\\" * 20_000 + '"", "amount": 1.50}', "amount", "1.50"),
+        ('{"note": "' + '\\n\\"' * 20_000 + '", "amount": 1.50}', "amount", "1.50"),
     ],
+    ids=range(16),
 )
 def test_fields_keep_their_text(messages, payload, field, text):
     (row,) = ingest.decode_payloads(messages([payload])).collect()
     assert row[field] == text and len(row["keys"]) == len(set(row["keys"])) > 0
 
 
+def test_wide_and_deep_payloads(messages):
+    """Messages with very many fields keep their text, whatever their values are."""
+    wide = ", ".join(f'"f{i}": {i}.50' for i in range(20_000))
+    deep = ", ".join(f'"g{i}": {"[" * 9}{i}{"]" * 9}' for i in range(2_000))
+    payloads = [f'{{{wide}, "transaction_id": 1, "amount": 2.50}}', f'{{"transaction_id": 1, "amount": 2.50, {deep}}}']
+    rows = ingest.decode_payloads(messages(payloads)).orderBy("msg_offset").collect()
+    assert [(r.amount, len(r["keys"])) for r in rows] == [("2.50", 20_002), ("2.50", 2_002)]
+    assert [r.reason for r in ingest.normalize_messages(messages(payloads)).collect()] == [None, None]
+
+
 def test_malformed_payloads_have_no_fields(messages):
     rows = ingest.decode_payloads(messages(["{" + BASE, "{" + BASE + "} {}"])).drop("topic", "part_no", "msg_offset").collect()
     assert [set(r) for r in rows] == [{None}, {None}]
