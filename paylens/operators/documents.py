@@ -57,15 +57,6 @@ def upsert_documents(index: DataFrame, docs: DataFrame, key: str = "doc_id") ->
     return kept.unionByName(docs.select(*cols))
 
 
-def upsert_latest(index: DataFrame, writes: DataFrame, key: str = "doc_id", order: str = "seq_no") -> DataFrame:
-    """Merge a batch of writes into an index keeping, per key, the write with the largest ``order``.
-
-    An older write never replaces a newer one, and replaying the same batch
-    gives the same result.
-    """
-    return current_index_state(index.select(*INDEX_FIELDS).unionByName(writes.select(*INDEX_FIELDS)))
-
-
 def changed_documents(index: DataFrame, docs: DataFrame, digits: int = 6) -> DataFrame:
     """New documents that are absent from the index or differ in count or amounts.
 

@@ -16,16 +16,13 @@ exactly what is still missing.
 from __future__ import annotations
 
 import json
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v="
 _WIDTH = 12
 _LOADS = "_LOADS"
-_STREAMS = "_STREAMS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -114,46 +111,3 @@ def loads_held(spark: SparkSession, root: str) -> dict[str, int]:
         return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-def stream_version(spark: SparkSession, root: str, batch_id: int, newest: int) -> int:
-    """The version number of the running stream's micro-batch in the table at ``root``.
-
-    A streaming query counts its micro-batches from zero.  Its first one
-    comes after ``newest``, the last number in the table, and the table keeps
-    that start: a restarted query goes on and a replayed micro-batch gets its
-    number again, while a new checkpoint never writes below what is there.
-    """
-    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    fs, p, jvm = _fs(spark, f"{root}/{_STREAMS}")
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            name, _, start = st.getPath().getName().rpartition("=")
-            if name == query:
-                return int(start) + batch_id
-    start = newest + 1 - batch_id
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, f"{query}={start}")).close()
-    return start + batch_id
-
-
-def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key (null equal to null) does not occur in ``right``."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, "left_anti")
-
-
-def upsert_version(
-    changes: DataFrame, root: str, keys: list[str], schema: StructType, version: int
-) -> int:
-    """Version ``version`` = the newest earlier version with the rows of ``changes`` replacing their keys.
-
-    Basing the new version on the newest version *before* it makes a replay
-    of the same change set produce the same table.
-    """
-    spark = changes.sparkSession
-    prev = current_version(spark, root, before=version)
-    base = read_version(spark, root, schema, prev) if prev is not None else spark.createDataFrame([], schema)
-    cols = [f.name for f in schema.fields]
-    merged = null_safe_anti_join(base, changes, keys).select(*cols).unionByName(changes.select(*cols))
-    return write_version(merged, root, version)

@@ -6,12 +6,16 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from paylens import schemas
+from paylens.operators.clean import clean_transactions
+from paylens.operators.documents import metric_documents
+from paylens.operators.hourly import hourly_metrics
 from paylens.plans import cycles
 from paylens.session import new_work_dir
-from paylens.sources import changelog, topic_io, versioned
+from paylens.sources import topic_io
 from paylens.sources.store import Store, read_load_rows, read_raw_rows
 from paylens.streaming import aggregates as A
 from paylens.streaming import ingest as SI
+from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2026, 3, 10, 10, 0, 0)
 
@@ -24,76 +28,39 @@ def raw_rows(spark, rows):
 
 def test_late_event_updates_old_hour_across_restarts(spark):
     work = new_work_dir(spark, "t-stream-late")
-    src, table, ckpt = f"{work}/src", f"{work}/table", f"{work}/ckpt"
-    stream = lambda: spark.readStream.schema(schemas.RAW).parquet(f"{src}/*/part-*.parquet")
-    raw_rows(spark, [(1, T0, T0 + dt.timedelta(seconds=30), "10.00"), (2, T0, T0 + dt.timedelta(minutes=5), "5.00")]).write.parquet(f"{src}/d1")
-    A.stream_hourly_late_metrics(stream(), table, ckpt)
-    first = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
-    assert first[T0].total_transactions == 2 and first[T0].late_transactions == 1
+    src, ckpt = f"{work}/src", f"{work}/ckpt"
+
+    def hours():
+        stream = spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", "1").parquet(f"{src}/*/part-*.parquet")
+        A.stream_hourly_late_metrics(stream, ckpt)
+        return {r.event_hour: tuple(r)[1:] for r in A.read_hourly_late_metrics(spark, ckpt).collect()}
+
+    raw_rows(spark, [(1, T0, T0 + dt.timedelta(seconds=120), "10.00"), (2, T0, T0 + dt.timedelta(minutes=5), "5.00")]).write.parquet(f"{src}/d1")
+    assert hours() == {T0: (2, Decimal("15.00"), 1, 0.5)}  # 120 s exactly is not late
     # A three-day-late event for the same hour arrives in a later delivery.
-    raw_rows(spark, [(3, T0 + dt.timedelta(minutes=1), T0 + dt.timedelta(days=3), "1.50")]).write.parquet(f"{src}/d2")
-    A.stream_hourly_late_metrics(stream(), table, ckpt)
-    after = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
-    assert after[T0].total_transactions == 3 and after[T0].late_transactions == 2
-    assert after[T0].total_amount == Decimal("16.50")
-    A.stream_hourly_late_metrics(stream(), table, ckpt)
-    again = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
-    assert again == after
-    # Compaction keeps the table as it is, and later batches still apply on top of it.
-    assert changelog.compact(spark, table, ["event_hour"], A.LATE_STATE) is not None
-    compacted = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
-    assert compacted == after
-    raw_rows(spark, [(4, T0, T0 + dt.timedelta(hours=1), "2.00")]).write.parquet(f"{src}/d3")
-    A.stream_hourly_late_metrics(stream(), table, ckpt)
-    final = {r.event_hour: r for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
-    assert final[T0].total_transactions == 4 and final[T0].late_transactions == 3
-
-
-def test_a_new_checkpoint_replaces_what_an_earlier_stream_wrote(spark):
-    work = new_work_dir(spark, "t-new-checkpoint")
-    stream = lambda: spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", "1").parquet(f"{work}/src/*/part-*.parquet")
-
-    def totals(checkpoint):
-        A.stream_user_spend_totals(stream(), f"{work}/users", f"{work}/{checkpoint}", partitions=2)
-        return [tuple(r)[:3] for r in A.read_keyed(spark, f"{work}/users", ["user_id"], A.USER_STATE).collect()]
-
-    for k in range(2):
-        raw_rows(spark, [(k, T0, T0, "1.00")]).coalesce(1).write.parquet(f"{work}/src/d{k}")
-    assert totals("a") == [(7, 2, Decimal("2.00"))]
-    raw_rows(spark, [(2, T0, T0, "3.00")]).coalesce(1).write.parquet(f"{work}/src/d2")
-    assert totals("b") == [(7, 3, Decimal("5.00"))]
-    assert totals("b") == [(7, 3, Decimal("5.00"))]
-
-
-def test_change_log_with_frequent_snapshots(spark):
-    work = new_work_dir(spark, "t-stream-compact")
-    src, table, ckpt = f"{work}/src", f"{work}/table", f"{work}/ckpt"
-    for k in range(4):
+    raw_rows(spark, [(3, T0 + dt.timedelta(minutes=1), T0 + dt.timedelta(days=3), "1.00")]).write.parquet(f"{src}/d2")
+    after = hours()
+    assert after == {T0: (3, Decimal("16.00"), 2, 2 / 3)}
+    assert hours() == after
+
+
+def test_hourly_state_and_documents_equal_the_batch_report(spark):
+    work = new_work_dir(spark, "t-hourly-state")
+    for k in range(6):
         t = T0 + dt.timedelta(hours=k % 2)
-        raw_rows(spark, [(k, t, t + dt.timedelta(minutes=k), "1.00")]).write.parquet(f"{src}/d{k}")
-    stream = spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", "1").parquet(f"{src}/*/part-*.parquet")
-    late = F.col("processing_time") - F.col("event_time") > F.expr("INTERVAL 120 SECONDS")
-    updates = stream.groupBy(F.col("event_time").alias("event_hour")).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
-        F.count_if(late).alias("late_transactions"),
-    ).withColumn("late_ratio", F.col("late_transactions") / F.col("total_transactions"))
-    A.upsert_stream(updates, table, ["event_hour"], A.LATE_STATE, ckpt, compact_every=1)
-    got = {r.event_hour: (r.total_transactions, r.late_transactions) for r in A.read_keyed(spark, table, ["event_hour"], A.LATE_STATE).collect()}
-    assert got == {T0: (2, 0), T0 + dt.timedelta(hours=1): (2, 1)}  # 120 s exactly is not late
-    assert changelog._snapshots(spark, table)
-
-
-def test_upsert_version_replay_is_idempotent(spark):
-    root = new_work_dir(spark, "t-upsert")
-    schema = A.REASON_STATE
-    versioned.upsert_version(spark.createDataFrame([("missing", 2), ("bad_type", 1)], schema), root, ["reason"], schema, 1)
-    change = spark.createDataFrame([("missing", 5), (None, 1)], schema)
-    versioned.upsert_version(change, root, ["reason"], schema, 2)
-    once = sorted(versioned.read_version(spark, root, schema).collect(), key=str)
-    versioned.upsert_version(change, root, ["reason"], schema, 2)
-    assert sorted(versioned.read_version(spark, root, schema).collect(), key=str) == once
-    assert dict((r.reason, r.messages) for r in once) == {"missing": 5, "bad_type": 1, None: 1}
+        raw_rows(spark, [(k, t, t, f"{k}.25"), (k + 10, t, t, "-1.00")]).coalesce(1).write.parquet(f"{work}/src/d{k}")
+    stream = spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", "1").parquet(f"{work}/src/*/part-*.parquet")
+    A.stream_hourly_documents(stream, f"{work}/writes", f"{work}/a")
+    want = hourly_metrics(clean_transactions(spark.read.schema(schemas.RAW).parquet(f"{work}/src/*")))
+    assert_same_rows(A.read_hourly_metrics(spark, f"{work}/a").collect(), want.collect())
+    A.stream_hourly_documents(stream, f"{work}/writes", f"{work}/b")  # a new checkpoint goes through everything again
+    docs = metric_documents(want, T0).drop("export_time")
+    assert_same_rows(A.read_documents(spark, f"{work}/writes").drop("export_time").collect(), docs.collect())
+
+
+def test_streams_without_data_have_no_rows(spark):
+    work = new_work_dir(spark, "t-no-data")
+    assert A.read_user_spend_totals(spark, f"{work}/none").count() == A.read_documents(spark, f"{work}/none").count() == 0
 
 
 def test_stream_ingest_resumes_and_idles(spark):
