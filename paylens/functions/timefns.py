@@ -49,6 +49,18 @@ def micros(ts: Column | str) -> Column:
     return (seconds_between(epoch, ts) * 1000000).cast("bigint")
 
 
+def from_micros(value: Column | str) -> Column:
+    """The zone-less timestamp that ``micros`` turned into a number."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (_col(value).cast("decimal(18,0)") / 1000000).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def event_clock(ts: Column | str) -> Column:
+    """A zone-less timestamp as a point in time (taken as UTC), which watermarks need."""
+    return F.timestamp_micros(micros(ts))
+
+
 def time_then_id(ts: Column | str, row_id: Column | str) -> Column:
     """One number that orders rows by time, then by id.
 

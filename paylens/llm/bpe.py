@@ -28,7 +28,7 @@ from paylens.sources.tables import read_table
 
 WORD_END = "</w>"
 #: Looked-up words and fragments of one task are forgotten beyond this number.
-HELD = 400_000
+HELD = 200_000
 
 #: Bytes that byte-level vocabularies write as themselves; the others are written as characters from 256 on.
 PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -194,10 +194,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The vocabulary names no decoder, so word ends and the characters that
     stand for bytes stay as they are.  Null tokens give an empty text.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.tokens.__getitem__
+        token = shared.value.__getitem__
         for batch in batches:
             ids = (np.frombuffer(x.as_buffer() if x.is_valid else b"", "<u4").tolist() for x in batch.column(1))
             text = pa.array([" ".join(map(token, row)) for row in ids], pa.string())

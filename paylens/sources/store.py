@@ -118,7 +118,7 @@ LOAD_SCHEMA = T.StructType(
         T.StructField("outcome", T.StringType()),
     ]
 )
-ACCEPTED, REJECTED = "accepted", "rejected"
+ACCEPTED, REJECTED, REPEATED = "accepted", "rejected", "repeated"
 
 # Versions of the raw table: its rows, and those a repair or import set aside.
 RAW_TABLE = T.StructType(
@@ -135,10 +135,12 @@ STORED = "stored"
 def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
     """Write one load of normalized messages in a single pass; returns its counts.
 
+    Messages with a true column ``repeated``, if there is one, are kept aside.
     The counts are observed while the rows are written (metrics of
     successful tasks only), so the decoding runs once and needs no cache.
     """
-    outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    repeated = F.col("repeated") if "repeated" in normalized.columns else F.lit(False)
+    outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(repeated, REPEATED).otherwise(ACCEPTED)
     rows = normalized.select(
         *schemas.MESSAGE_KEY,
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
@@ -178,6 +180,11 @@ def rejects_of(loads: DataFrame) -> DataFrame:
     return loads.filter(F.col("outcome") == REJECTED).select(*schemas.REJECTS.fieldNames())
 
 
+def repeats_of(loads: DataFrame) -> DataFrame:
+    """Messages that an ingest recognised as repeats of stored ones, typed like those."""
+    return loads.filter(F.col("outcome") == REPEATED).select(*schemas.KEYED_RAW_ROWS.fieldNames())
+
+
 def read_raw_rows(
     spark: SparkSession, store: Store, keyed: bool = True, loads: list[Load] | None = None
 ) -> DataFrame:
