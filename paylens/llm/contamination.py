@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.align import common
-from paylens.llm.tables import cut, without
+from paylens.llm.tables import ROW, cut, numbered, without
 from paylens.llm.words import MARKS, whole_texts
 from paylens.sources.tables import read_table
 
@@ -23,16 +25,23 @@ SHARED = 3
 #: Pieces that share one latent space, which has a dimension for each of them.
 GROUP = 256
 EXTRA = 10
+#: Partial sums that one task adds up.
+LANES = 32
 COSINE = 0.3
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 #: A shorter last sentence, or answer, is checked with the words before it.
 SHORTEST_ANSWER = 6
 SEED = 3
+FOUND = "item_id bigint, whole bigint, piece bigint, cosine double, common double, answer double"
 
 
 @dataclass
 class Piece:
+    """Some words of an item; ``whole`` numbers the item, and ``part`` is the piece's share of its words."""
+
     item: int
+    whole: int
+    part: float
     words: list[int]
     answer: list[int]
 
@@ -45,14 +54,16 @@ def _words(text: str | None) -> np.ndarray:
 def _pieces(benchmark: DataFrame) -> list[Piece]:
     """The items' pieces; the answer is the column of that name, or else the last sentence."""
     found = []
-    for row in benchmark.collect():
+    for whole, row in enumerate(benchmark.collect()):
         values = row.asDict()
         text = values["text"] or ""
         words = _words(text).tolist()
         answer = _words(values.get("answer") or re.split(r"(?<=[.!?\n])\s+", text.strip())[-1]).tolist()
         if len(answer) < SHORTEST_ANSWER:
             answer = words[-SHORTEST_ANSWER:]
-        found += [Piece(values["item_id"], words[i : i + PIECE], answer) for i in range(0, len(words), PIECE)]
+        n = -(-len(words) // PIECE)
+        cuts = [len(words) * i // n for i in range(n + 1)] if n else [0]
+        found += [Piece(values["item_id"], whole, (b - a) / len(words), words[a:b], answer) for a, b in pairwise(cuts)]
     return found
 
 
@@ -178,7 +189,7 @@ def _sum(passages: DataFrame, terms: Terms, product: Callable[[np.ndarray], np.n
     """Add up a product of the passages' TF-IDF rows over all tasks, in blocks of 256 of its rows."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total, task = None, TaskContext.get().partitionId()
         for batch in batches:
             words = batch.column(0)
             for i in range(0, len(words), 500):
@@ -186,14 +197,19 @@ def _sum(passages: DataFrame, terms: Terms, product: Callable[[np.ndarray], np.n
                 total = rows if total is None else total + rows
         if total is not None:
             blocks = [total[i : i + 256].astype(np.float32).tobytes() for i in range(0, len(total), 256)]
-            yield pa.record_batch([pa.array(range(len(blocks)), pa.int64()), pa.array(blocks, pa.binary())], ["block", "part"])
+            columns = [pa.array(range(len(blocks)), pa.int64()), pa.array([task] * len(blocks), pa.int64()), pa.array(blocks, pa.binary())]
+            yield pa.record_batch(columns, ["block", "lane", "part"])
 
     def add(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(p.as_py(), np.float32).astype(np.float64) for p in parts["part"])
-        return pa.table({"block": parts["block"][:1], "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    schema = "block bigint, part binary"
-    found = passages.select("words").mapInArrow(partial, schema).groupBy("block").applyInArrow(add, schema).collect()
+        return pa.table({"block": parts["block"][:1], "lane": parts["lane"][:1], "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "block bigint, lane bigint, part binary"
+    sums, lanes = passages.select("words").mapInArrow(partial, schema), passages.rdd.getNumPartitions()
+    while lanes > 1:  # no task adds up more than some sums
+        sums = sums.withColumn("lane", F.floor(F.col("lane") / LANES)).groupBy("block", "lane").applyInArrow(add, schema)
+        lanes = -(-lanes // LANES)
+    found = sums.collect()
     joined = b"".join(r.part for r in sorted(found, key=lambda r: r.block))
     return np.frombuffer(joined, np.float32).reshape(shape).astype(np.float64) if joined else np.zeros(shape)
 
@@ -214,8 +230,8 @@ def latent_space(passages: DataFrame, terms: Terms, items: np.ndarray) -> np.nda
     return (basis @ vectors[:, ::-1][:, : len(items)]).astype(np.float32)
 
 
-def _settle(passages: DataFrame, pieces: list[Piece], terms: Terms, space: np.ndarray, items: np.ndarray) -> DataFrame:
-    """Candidates by cosine in the latent space, settled by common subsequences of words."""
+def _settle(passages: DataFrame, pieces: list[Piece], terms: Terms, space: np.ndarray, items: np.ndarray, first: int) -> DataFrame:
+    """Candidates by cosine in the latent space, settled by common subsequences of words; ``first`` numbers the first piece."""
 
     def latent(rows: np.ndarray) -> np.ndarray:
         rows = rows @ space
@@ -235,14 +251,13 @@ def _settle(passages: DataFrame, pieces: list[Piece], terms: Terms, space: np.nd
                     if share < PARAPHRASE:
                         continue
                     answer = len(common(piece.answer, passage)) / max(1, len(piece.answer))
-                    if share >= VERBATIM or answer >= ANSWER:
-                        found.append((i + p, piece.item, float(cosines[p, q]), share, answer))
+                    found.append((i + p, piece.item, piece.whole, first + q, float(cosines[p, q]), share * piece.part, answer))
             if found:
                 at, *columns = zip(*found, strict=True)
-                yield pa.record_batch([batch.column(0).take(pa.array(at)), *map(pa.array, columns)], ["id", "item_id", "cosine", "common", "answer"])
+                yield pa.record_batch([batch.column(0).take(pa.array(at)), *map(pa.array, columns)], ["id", *(c.split()[0] for c in FOUND.split(", "))])
 
     kind = passages.schema["id"].dataType.simpleString()
-    return passages.select("id", "words").mapInArrow(run, f"id {kind}, item_id bigint, cosine double, common double, answer double")
+    return passages.select("id", "words").mapInArrow(run, f"id {kind}, {FOUND}")
 
 
 def matches(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -251,7 +266,7 @@ def matches(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     Passages of all texts are searched by cosine in a latent space of TF-IDF
     vectors.  A candidate counts if the item's words occur in the passage in
     the same order, all but a fifth; or all but two fifths, if its answer is
-    there too.  Returns id, item_id, and the best cosine, common and answer
+    there too.  Long items are compared in even pieces, whose shares add up.  Returns id, item_id, and the best cosine, common and answer
     shares.  Null and empty texts and items match nothing.  The benchmark is
     held by every task: it is a stated set of queries, not a corpus.
     """
@@ -272,20 +287,25 @@ def matches(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         terms = Terms(vocabulary[used], weights[used].astype(np.float32))
         near = passages.where(F.col("group") == group // GROUP)
         items = terms.matrix([np.array(p.words, np.uint64) for p in own])
-        found.append(_settle(near, own, terms, latent_space(near, terms, items), items))
+        found.append(_settle(near, own, terms, latent_space(near, terms, items), items, group))
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
     best = [F.max(c).alias(c) for c in ("cosine", "common", "answer")]
-    return every.groupBy("id", "item_id").agg(*best)
+    pieces_held = every.groupBy("id", "item_id", "whole", "piece").agg(*best)
+    held = pieces_held.groupBy("id", "item_id", "whole").agg(F.max("cosine").alias("cosine"), F.sum("common").alias("common"), F.max("answer").alias("answer"))
+    # Shares of pieces are rounded before they are added up.
+    enough = held.where((F.col("common") >= VERBATIM - 1e-9) | ((F.col("common") >= PARAPHRASE - 1e-9) & (F.col("answer") >= ANSWER)))
+    return enough.groupBy("id", "item_id").agg(*best)
 
 
 def decontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item."""
-    return without(documents, matches(documents.withColumnRenamed("doc_id", "id"), benchmark).select("id"))
+    rows = numbered(documents)
+    return without(rows, matches(rows.select(F.col(ROW).alias("id"), "text"), benchmark).select("id"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Documents and the benchmark items that they hold."""
-    documents = read_table(spark, root, "documents").withColumnRenamed("doc_id", "id")
+    documents = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
     return matches(documents, read_table(spark, root, "benchmark")).withColumnRenamed("id", "doc_id")

@@ -142,5 +142,5 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links, group and representative of every stored embedding, compared within its label."""
-    found = near_duplicates(read_table(spark, root, "embeddings").withColumnRenamed("vec_id", "id"))
+    found = near_duplicates(read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), "label", "embedding"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")

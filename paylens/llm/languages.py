@@ -161,8 +161,9 @@ def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
 def _paths(scores: np.ndarray, row: np.ndarray) -> np.ndarray:
     """The language of each word.  Only texts in which a change of language can pay are walked word by word.
 
-    A stretch in other languages gains no more over the text's best language
-    than their best runs of words do, and costs a penalty for each of them.
+    A stretch in another language gains no more over the text's best language
+    than the best run of words does.  A path with some changes has at most one
+    such stretch more, so none pays if that gain is half a penalty or less.
     """
     begins = np.flatnonzero(np.diff(row, prepend=-1))
     lengths = np.diff(begins, append=len(row))
@@ -175,7 +176,7 @@ def _paths(scores: np.ndarray, row: np.ndarray) -> np.ndarray:
     for other in scores:
         gain = np.cumsum(other - own)
         low = np.minimum.accumulate(gain - (other - own) - step)
-        mixed |= np.maximum.reduceat(gain - step - low, begins) > SWITCH_PENALTY
+        mixed |= np.maximum.reduceat(gain - step - low, begins) > SWITCH_PENALTY / 2
     for i in np.flatnonzero(mixed):
         a, b = begins[i], begins[i] + lengths[i]
         path[a:b] = viterbi(scores[:, a:b], SWITCH_PENALTY)
@@ -231,13 +232,21 @@ def label(texts: DataFrame, model: Model) -> DataFrame:
 
 
 def identified(documents: DataFrame, model: Model) -> DataFrame:
-    """The documents, with all their columns, whose text has a language; those labelled ``und`` go."""
+    """The documents whose text has a language, with the one found in ``lang``, if there is that column; those labelled ``und`` go.
+
+    If the model has learned no language, every text with a letter stays as it is.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     text = documents.columns.index("text")
+    named = documents.columns.index("lang") if "lang" in documents.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = _label(shared.value, batch.column(text))[0]
+            if named is not None:
+                batch = batch.set_column(named, batch.schema.field(named), lang.cast(batch.schema.field(named).type))
             yield batch.filter(pa.array(lang.to_numpy(zero_copy_only=False) != UNKNOWN))
 
     return documents.mapInArrow(run, documents.schema)

@@ -142,4 +142,4 @@ def scan(texts: DataFrame, least: float = 0.8, templates: list[tuple[str, str]]
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of every document."""
     documents = read_table(spark, root, "documents")
-    return scan(documents.withColumnRenamed("doc_id", "id")).withColumnRenamed("id", "doc_id")
+    return scan(documents.select(F.col("doc_id").alias("id"), "text")).withColumnRenamed("id", "doc_id")

@@ -17,9 +17,18 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Column with a number for each row of a table, for tables that repeat ids.
+ROW = "_row"
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a number in ``ROW``, written down so that every later step sees the same numbers."""
+    return cut(documents.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is not in ``ids`` (one bigint column); rows with a null doc_id stay."""
+    """The rows of ``numbered`` documents whose number is not in ``ids`` (one bigint column), without the number."""
     ids = cut(ids.toDF("gone").distinct())
     if ids.count() <= SENT_IDS:
         ids = F.broadcast(ids)
-    return documents.join(ids, documents["doc_id"] == ids["gone"], "left_anti")
+    return documents.join(ids, documents[ROW] == ids["gone"], "left_anti").drop(ROW)

@@ -23,12 +23,17 @@ DERIVED = (
 )
 
 
-def _head(data: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, headers by lower-case name, and what follows the empty line."""
+def _head(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """First line, all headers in order, and what follows the empty line."""
     head, _, rest = data.partition(LINE * 2)
     first, *lines = head.decode("utf-8", "replace").split("\r\n")
     pairs = (line.partition(":") for line in lines)
-    return first, {name.strip().lower(): value.strip() for name, _, value in pairs}, rest
+    return first, [(name.strip(), value.strip()) for name, _, value in pairs], rest
+
+
+def _by_name(headers: list[tuple[str, str]]) -> dict[str, str]:
+    """Headers by lower-case name; the first of repeated ones."""
+    return {name.lower(): value for name, value in reversed(headers)}
 
 
 def digest(data: bytes) -> str:
@@ -53,13 +58,15 @@ def _text(headers: dict[str, str], body: bytes) -> str:
         if headers.get("transfer-encoding", "").lower() == "chunked":
             body = _unchunked(body)
         coding = headers.get("content-encoding", "").lower()
-        body = gzip.decompress(body) if coding == "gzip" else zlib.decompress(body) if coding == "deflate" else body
+        if coding not in ("", "identity", "gzip", "x-gzip", "deflate"):
+            return ""
+        body = gzip.decompress(body) if "gzip" in coding else zlib.decompress(body) if coding == "deflate" else body
     except (ValueError, OSError, EOFError, zlib.error):
         return ""
     named = re.search(r"charset=[\"']?([\w.:-]+)", headers.get("content-type", ""), re.I)
     try:
         return body.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, ValueError):  # no character set, or none for texts
         return body.decode("utf-8", "replace")
 
 
@@ -91,15 +98,16 @@ def _record(kind: str, source: dict[str, str], content_type: str, block: bytes)
 
 def derived(record: bytes | None) -> list[dict[str, object]]:
     """The metadata and conversion records of one response record; none for other records."""
-    _, source, block = _head(record or b"")
+    _, stated, block = _head(record or b"")
+    source = _by_name(stated)
     if source.get("warc-type") != "response":
         return []
     length = source.get("content-length", "")
-    block = block[: int(length)] if length.isdigit() else block
+    block = block[: int(length)] if re.fullmatch("[0-9]+", length) else block
     status, headers, body = _head(block)
     named, own = source.get("warc-payload-digest"), digest(body)
-    facts = {"status": status, "headers": headers, "source-payload-digest": named, "payload-digest": own, "payload-length": len(body)}
-    text = "\n".join(t for t, _ in blocks(_text(headers, body), everything=True))
+    facts = {"status": status, "headers": headers, "source-headers": stated, "source-payload-digest": named, "payload-digest": own, "payload-length": len(body)}
+    text = "\n".join(t for t, _ in blocks(_text(_by_name(headers), body), everything=True))
     more = {"source_payload_digest": named, "digest_matches": None if named is None else named == own}
     return [
         _record("metadata", source, "application/json", json.dumps(facts, ensure_ascii=False).encode()) | more,
@@ -110,8 +118,8 @@ def derived(record: bytes | None) -> list[dict[str, object]]:
 def derivatives(responses: DataFrame) -> DataFrame:
     """Two records for each WARC response in ``responses`` (id, record binary).
 
-    The metadata record has the HTTP status, headers and digests as JSON, the
-    conversion record the page's whole visible text.  Both name the response
+    The metadata record has the HTTP status, digests and all headers of the
+    response and of its record as JSON, as name and value in order; the conversion record the page's whole visible text.  Both name the response
     in WARC-Refers-To and carry over its URI and date; digest_matches tells
     whether the payload still has the digest that the response states (null
     if it states none).  Null records and records of other types give no

@@ -66,3 +66,10 @@ def test_paths_are_those_of_the_full_viterbi_walk():
         best = languages.viterbi(own, languages.SWITCH_PENALTY)
         value = [own[p, np.arange(len(p))].sum() - languages.SWITCH_PENALTY * np.count_nonzero(np.diff(p)) for p in (path, best)]
         assert value[0] == pytest.approx(value[1])
+
+
+def test_a_text_may_begin_in_another_language():
+    # Ten words, the first five best in one language, the others in another, and a third one in between.
+    scores = np.array([[-2.2] * 10, [0.0] * 5 + [-6.0] * 5, [-6.0] * 5 + [0.0] * 5])
+    path = languages._paths(scores, np.zeros(10, np.int64))
+    assert path.tolist() == languages.viterbi(scores, languages.SWITCH_PENALTY).tolist() == [1] * 5 + [2] * 5

@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -177,3 +178,37 @@ def test_derived_records_refer_to_their_response_and_can_be_read_again(spark):
 @pytest.mark.parametrize("text", ["", "<p", "<!--", "<p>a</b></p></div>b", "&", "<![CDATA[x"])
 def test_broken_markup_is_read(text):
     assert isinstance(html.blocks(text), list)
+
+
+def test_malformed_markup_is_read_in_linear_time():
+    # Made-up broken pages.
+    assert html.blocks("<p>a <![foo[x]]> b</p><!DOCTYPE x><p>c") == [("a b", False), ("c", False)]
+    for start in ("<!--", "<![a[", "<!", "<?", "<b>", "</i>"):
+        before = time.perf_counter()
+        html.blocks("<p>text</p>" + start * 100_000)
+        assert time.perf_counter() - before < 5
+    assert html.blocks("<p>one <script>var a = 1;</script>two<!-- no --> three</p>") == [("one two three", False)]
+
+
+def test_long_items_match_only_texts_that_hold_them(spark):
+    rng = random.Random(9)
+    words = [f"word{i}" for i in range(3000)]
+    items = [(n, " ".join(rng.sample(words, n)) + ".") for n in (129, 130, 200, 257, 400)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = [(n, "before " + text + " after") for n, text in items]
+    texts += [(1000 + n, " ".join(text.split()[: n // 2])) for n, text in items]  # half of an item
+    texts += [(2000 + n, " ".join(text.split()[-2:])) for n, text in items]
+    texts += [(3000, " ".join(rng.choices(words, k=900)))]
+    found = contamination.matches(spark.createDataFrame(texts, "id bigint, text string"), benchmark)
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(n, n) for n, _ in items]
+
+
+def test_odd_headers_of_responses():
+    # A made-up response with repeated and broken headers.
+    body = b"<p>hi</p>"
+    for kind in (b"text/html; charset=idna", b"text/html; charset=undefined", b"text/html; charset=hex"):
+        http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a\r\nSet-Cookie: b\r\nContent-Type: " + kind + b"\r\n\r\n" + body
+        record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-IP-Address: 1.2.3.4\r\nContent-Length: \xc2\xb2\r\n\r\n" + http
+        facts = warc.derived(record)[0]["record"]
+        assert facts.count(b"Set-Cookie") == 2 and b"1.2.3.4" in facts
+    assert b"\r\n\r\n\r\n\r\n" in warc.derived(record.replace(b"Content-Type", b"Content-Encoding: br\r\nContent-Type"))[1]["record"]
