@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm import contamination, languages, mixing, sharding, simhash
-from paylens.llm.tables import without
+from paylens.llm.tables import ROW, numbered, without
 from paylens.session import new_work_dir
 from paylens.sources.tables import read_table
 
@@ -16,14 +16,15 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are in a language."""
+    """Keep the documents that are in a language, and note the language found in ``lang``."""
     return languages.identified(docs, languages.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
-    return without(docs, found.where("id != component").select("id"))
+    """Keep the first row of each group of near duplicates; rows count on their own, even if they share an id."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows.select(F.col(ROW).alias("id"), "text"))
+    return without(rows, found.where("id != component").select("id"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
