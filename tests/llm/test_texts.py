@@ -165,7 +165,8 @@ def test_derived_records_refer_to_their_response_and_can_be_read_again(spark):
     assert sorted((r.id, r.record_type) for r in rows) == [(i, t) for i in range(3) for t in ("conversion", "metadata")]
     assert {r.id: r.digest_matches for r in rows} == {0: True, 1: False, 2: None}
     for r in rows:
-        _, headers, block = warc._head(r.record)
+        _, stated, block = warc._head(r.record)
+        headers = warc._by_name(stated)
         block = block[: int(headers["content-length"])]
         assert r.record == r.record[: -len(block) - 4] + block + b"\r\n\r\n"
         assert headers["warc-refers-to"] == r.refers_to == "<urn:uuid:1>" and headers["warc-block-digest"] == warc.digest(block)
