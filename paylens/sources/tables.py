@@ -26,6 +26,11 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def database_options(url: str, name: str, **options: str) -> dict[str, str]:
+    """Options to read a table of a database; its times stay without a zone, as they are stored."""
+    return {"url": url, "dbtable": name, "preferTimestampNTZ": "true", **options}
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Scan ``<root>/<name>.<fmt>`` with its declared schema (no inference pass).
 
@@ -33,9 +38,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
     to read a large table in several tasks.
     """
-    reader = spark.read.format(fmt).options(**options)
     if fmt == "jdbc":
-        return reader.options(url=root, dbtable=name).load()
+        return spark.read.format(fmt).options(**database_options(root, name, **options)).load()
+    reader = spark.read.format(fmt).options(**options)
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.load(table_path(root, name, fmt))
