@@ -7,6 +7,8 @@ functions run on a static dump of the topic and on a streaming DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ REJECT_REASONS = (MALFORMED, MISSING, BAD_TYPE, CONSTRAINT)
 # Seconds of delay above which the loader flags an event late at ingest.
 INGEST_LATE_SECONDS = 60
 
+# Changes a decoded field before it is checked.
+Correction = Callable[[P.FieldValue], P.FieldValue]
+
 
 def _decoded(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Parse each payload once and expose the six fields as kind/text/variant columns."""
@@ -60,7 +65,18 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_messages(messages: DataFrame, late_seconds: int = INGEST_LATE_SECONDS) -> DataFrame:
+def _corrected(decoded: DataFrame, corrections: Mapping[str, Correction]) -> DataFrame:
+    """Decoded payloads with the corrections, which are given by field name, applied."""
+    new = {}
+    for name, correct in corrections.items():
+        f = correct(_field(name))
+        new |= {f"_k_{name}": f.kind, f"_t_{name}": f.text, f"_v_{name}": f.value}
+    return decoded.withColumns(new) if new else decoded
+
+
+def normalize_messages(
+    messages: DataFrame, late_seconds: int = INGEST_LATE_SECONDS, corrections: Mapping[str, Correction] | None = None
+) -> DataFrame:
     """Validate, repair and type every message; one row per message.
 
     Output: the message key, ``broker_time``, ``payload``, ``reason`` (null when accepted) and
@@ -68,9 +84,10 @@ def normalize_messages(messages: DataFrame, late_seconds: int = INGEST_LATE_SECO
     broker's append time; an event time that is absent or not a real ISO
     local date-time is replaced by it, and such rows are never flagged late.
     The ingest flag compares the whole seconds of delay, modulo one day,
-    with ``late_seconds``, as the original loader did.
+    with ``late_seconds``, as the original loader did.  ``corrections``
+    change decoded fields before the checks.
     """
-    d = _decoded(messages, [*MESSAGE_KEY, "broker_time", "payload"])
+    d = _corrected(_decoded(messages, [*MESSAGE_KEY, "broker_time", "payload"]), corrections or {})
     tid, uid, amt = _field("transaction_id"), _field("user_id"), _field("amount")
     tid_c = P.to_integer(tid.kind, tid.text, tid.value, P.INT64_MIN, P.INT64_MAX)
     uid_c = P.to_integer(uid.kind, uid.text, uid.value, P.INT32_MIN, P.INT32_MAX)

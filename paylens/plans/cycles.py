@@ -14,6 +14,7 @@ completes what is missing and stores nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ from paylens.streaming.ingest import ingest_available
 
 HOURLY_VIEW = "hourly_metrics"
 
+# Writes documents to a search index outside the store, by key.
+Send = Callable[[DataFrame], None]
+
 
 def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Messages at or after each partition's next offset; partitions never read start at the beginning.
@@ -157,23 +161,33 @@ def read_index(spark: SparkSession, store: Store) -> DataFrame:
     return versioned.read_version(spark, store.index, schemas.DOCUMENTS)
 
 
-def _upsert_index(docs: DataFrame, store: Store, loads: dict[str, int]) -> int | None:
-    """Merge documents into the index; they are kept (one row per hour) so that their hours are aggregated once."""
+def _upsert_index(docs: DataFrame, store: Store, loads: dict[str, int], send: Send | None) -> int | None:
+    """Merge documents into the index; they are kept (one row per hour) so that their hours are aggregated once.
+
+    They are sent first: a run that fails in between sends them again, under the same keys.
+    """
     docs = docs.select(*schemas.DOCUMENTS.fieldNames()).persist()
     try:
         if docs.isEmpty():
             return None
+        if send is not None:
+            send(docs)
         return versioned.publish(D.upsert_documents(read_index(docs.sparkSession, store), docs), store.index, loads)
     finally:
         docs.unpersist()
 
 
-def export_documents(spark: SparkSession, docs: DataFrame, store: Store) -> int | None:
+def export_documents(spark: SparkSession, docs: DataFrame, store: Store, send: Send | None = None) -> int | None:
     """Upsert documents into the index as a new version; with no documents nothing is written."""
-    return _upsert_index(docs, store, versioned.loads_held(spark, store.index))
+    return _upsert_index(docs, store, versioned.loads_held(spark, store.index), send)
+
+
+def export_changes(spark: SparkSession, docs: DataFrame, store: Store, send: Send) -> int | None:
+    """Send the documents that the index lacks or holds with other values; the store's index records what was sent."""
+    return export_documents(spark, D.changed_documents(read_index(spark, store), docs), store, send)
 
 
-def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) -> int | None:
+def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime, send: Send | None = None) -> int | None:
     """Upsert the documents of the hours that the clean table got new rows for since the last export."""
     clean, index = versioned.loads_held(spark, store.clean), versioned.loads_held(spark, store.index)
     loads = [x for x in committed_loads(spark, store, after=index) if x.number <= clean.get(x.source, -1)]
@@ -181,7 +195,7 @@ def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime) ->
     if not hours:
         return None
     rows = _clean_of_hours(spark, store, hours).filter(F.col("event_hour").isin([ntz_lit(h) for h in hours]))
-    return _upsert_index(D.metric_documents(hourly_metrics(rows), now), store, index | last_loads(loads))
+    return _upsert_index(D.metric_documents(hourly_metrics(rows), now), store, index | last_loads(loads), send)
 
 
 def refresh_cycle(spark: SparkSession, messages: DataFrame, store: Store, base_raw: DataFrame | None = None) -> DataFrame:
@@ -212,17 +226,19 @@ class CycleRun:
     hours_changed: int
 
 
-def scheduled_cycle(spark: SparkSession, messages: DataFrame, store: Store, now: dt.datetime) -> CycleRun:
+def scheduled_cycle(
+    spark: SparkSession, messages: DataFrame, store: Store, now: dt.datetime, send: Send | None = None
+) -> CycleRun:
     """One run of the cycle over a stream of topic messages, to be repeated on the same store.
 
     Ingests what has arrived since the last run, brings it into the clean
     table and the hourly documents, and publishes the hourly metrics as a
-    view.  The cost follows the new messages and the dates they touch, not
+    view.  Changed documents also go to a search index if ``send`` writes to one.  The cost follows the new messages and the dates they touch, not
     the history.
     """
     run = ingest_available(messages, store, store.checkpoint)
     hours = refresh_clean(spark, store)
-    export_changed_hours(spark, store, now)
+    export_changed_hours(spark, store, now, send)
     publish_hourly_view(spark, store)
     return CycleRun(
         run.messages_read, run.rows_stored, run.rows_rejected, len({h.date() for h in hours}), len(hours)

@@ -10,13 +10,17 @@ carry each report's parameters.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paylens import schemas
+from paylens.functions.timefns import ntz_lit
 from paylens.operators import approx, checks, documents, hourly, ingest, payments, percentiles, rolling, topic, users
 from paylens.operators.clean import clean_transactions, filter_clean
-from paylens.plans import cycles, repairs
+from paylens.plans import activity, cycles, repairs, retries
 from paylens.session import new_work_dir
 from paylens.sources import tables
 from paylens.sources.store import Store, read_quarantine, read_raw_rows, read_raw_table
@@ -26,6 +30,7 @@ EXPORT_CLOCK = dt.datetime(2026, 4, 1, 0, 0, 0, 250000)
 BACKFILL_SINCE = dt.datetime(2026, 3, 20)
 RANGE_START, RANGE_END = dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 13)
 ERASED_USERS = (1, 1000, 1001)
+INDEX_RUNS = (*(dt.datetime(2026, 3, day) for day in (8, 15, 22)), dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 1))
 DASHBOARD_START, DASHBOARD_END = dt.datetime(2026, 3, 15), dt.datetime(2026, 3, 20)
 
 
@@ -357,6 +362,26 @@ def index_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return documents.index_drift(_index(spark, root), _hourly(spark, root))
 
 
+def scheduled_index_writes(
+    spark: SparkSession, root: str, run_times: Sequence[dt.datetime] = INDEX_RUNS, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Documents that each run of the scheduled export writes to an index that starts empty.
+
+    A run sees the rows stored before its time, read from files or a database (``fmt`` and its options).
+    """
+    work, runs = new_work_dir(spark, "index-writes"), []
+    for run_no, now in enumerate(run_times, 1):
+        rows = tables.read_table(spark, root, tables.RAW, fmt, **options).filter(F.col("processing_time") < ntz_lit(now))
+        docs = documents.metric_documents(hourly.hourly_metrics(filter_clean(rows)), now)
+        target = f"{work}/index/run_no={run_no}"
+        if cycles.export_changes(spark, docs, Store(f"{work}/store"), functools.partial(tables.write_documents, target=target)):
+            runs.append(target)
+    columns = ["run_no", *schemas.DOCUMENT_FIELDS]
+    if not runs:
+        return spark.createDataFrame([], schemas.DOCUMENTS).withColumn("run_no", F.lit(0)).select(*columns)
+    return spark.read.option("basePath", f"{work}/index").parquet(*runs).select(*columns)
+
+
 # --- full cycles -------------------------------------------------------------------------------------
 
 
@@ -381,3 +406,25 @@ def publish_events_to_topic(spark: SparkSession, root: str) -> DataFrame:
     topic_io.publish_events(tables.raw(spark, root), folder)
     return topic_io.read_published(spark, folder)
 
+
+# --- users over any span of time ---------------------------------------------------------------------
+
+
+def active_users(spark: SparkSession, root: str, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Estimated users of each date and the days before it, from stored summaries of the hours."""
+    folder = new_work_dir(spark, "user-hours")
+    activity.add_hours(_clean(spark, root), folder)
+    return activity.active_users(activity.read_hours(spark, folder), spans)
+
+
+# --- second chances for refused messages --------------------------------------------------------------
+
+
+def retry_rejected_messages(
+    spark: SparkSession, root: str, corrections: Mapping[str, ingest.Correction] = retries.KNOWN_FAULTS
+) -> DataFrame:
+    """Ingest the topic, then its refused messages again with corrections; returns those accepted by that."""
+    store = Store(new_work_dir(spark, "retry"))
+    cycles.ingest_batch(spark, _payloads(spark, root), store)
+    retries.retry_refused(spark, store, corrections)
+    return retries.read_retried(spark, store)

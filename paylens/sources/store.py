@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,8 @@ class Store:
 
 # The source of the loads that batch ingests write; a stream's loads have its query's id.
 BATCH = "batch"
+# The source of loads that hold refused messages checked again: those now accepted or refused for another reason.
+RETRY = "retry"
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ def last_loads(loads: list[Load]) -> dict[str, int]:
     return last
 
 
-# One row per message of a load; raw columns are set for accepted rows, payload and reason for refused ones.
+# One row per message of a load; raw columns are set for accepted rows, payload, reason and processing time for refused ones.
 LOAD_SCHEMA = T.StructType(
     [
         *schemas.KEYED_RAW_ROWS.fields[:3],
@@ -145,7 +148,7 @@ def write_load(normalized: DataFrame, path: str) -> dict[str, int]:
         *schemas.MESSAGE_KEY,
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
         "reason",
-        *schemas.RAW_FIELDS,
+        *[F.col("broker_time").alias(c) if c == "processing_time" else F.col(c) for c in schemas.RAW_FIELDS],
         outcome.alias("outcome"),
     )
     seen = Observation(f"load-{uuid.uuid4().hex}")
@@ -198,9 +201,29 @@ def read_raw_table(spark: SparkSession, store: Store) -> DataFrame:
     return rows.filter(F.col("outcome") == STORED).select(*schemas.RAW.fieldNames())
 
 
+def read_refused(spark: SparkSession, store: Store) -> DataFrame:
+    """Refused messages of all committed loads as they now stand, with their ``broker_time``.
+
+    A message that was checked again has the outcome of the last time; the
+    retries hold only messages whose outcome changed, so what is compared by key is small.
+    """
+    loads = committed_loads(spark, store)
+    retries = [x for x in loads if x.source == RETRY]
+    fields = [*schemas.REJECTS.fieldNames(), F.col("processing_time").alias("broker_time")]
+    refused = read_load_rows(spark, store, [x for x in loads if x.source != RETRY]).filter(F.col("outcome") == REJECTED)
+    refused = refused.select(*fields)
+    if not retries:
+        return refused
+    again = [read_load_rows(spark, store, [x]).select(*fields, F.lit(x.number).alias("_load")) for x in retries]
+    rows = reduce(DataFrame.unionByName, again)
+    last = rows.groupBy(*schemas.MESSAGE_KEY).agg(F.max("_load").alias("_load"))
+    still = rows.filter(F.col("reason").isNotNull()).join(last, [*schemas.MESSAGE_KEY, "_load"], "left_semi").drop("_load")
+    return refused.join(last, schemas.MESSAGE_KEY, "left_anti").unionByName(still)
+
+
 def read_quarantine(spark: SparkSession, store: Store) -> DataFrame:
-    """Refused messages of all committed loads."""
-    return rejects_of(read_load_rows(spark, store))
+    """Refused messages of all committed loads that no retry has accepted since."""
+    return read_refused(spark, store).select(*schemas.REJECTS.fieldNames())
 
 
 def read_offsets(spark: SparkSession, store: Store) -> DataFrame:
