@@ -9,6 +9,7 @@ from importlib.resources import files
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.llm.words import MARKS, whole_texts
 from paylens.sources.tables import read_table
@@ -84,18 +85,46 @@ def _words(text: str) -> np.ndarray:
     return next(whole_texts(pa.array([text]), MARKS))[1]
 
 
+def _windows(place: np.ndarray, pair: np.ndarray, counts: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """(start, shared pairs) of the best window in each stretch of windows that are like enough to a template.
+
+    Windows have the template's size.  ``place`` and ``pair`` tell where known word pairs stand and which they are, ``counts``
+    how often the template has each.  An occurrence counts for the windows that hold it, but not as many earlier ones as
+    the template has, so adding up where these windows begin and end gives every window's shared pairs at once.
+    """
+    size, own = int(counts.sum()), counts[pair]
+    order = np.flatnonzero(own)
+    if len(order) < least * size:
+        return
+    order = order[np.argsort(pair[order], kind="stable")]
+    at, which = place[order], pair[order]
+    back = np.arange(len(order)) - own[order]
+    earlier = np.where((back >= 0) & (which[back] == which), at[back], -1)
+    starts, change = np.unique(np.concatenate([np.maximum(earlier, at - size) + 1, at + 1]), return_inverse=True)
+    shared = np.cumsum(np.bincount(change, np.repeat([1, -1], len(at)))).round().astype(int)
+    enough = np.flatnonzero(shared >= least * size)
+    for stretch in np.split(enough, np.flatnonzero(np.diff(enough) > 1) + 1) if len(enough) else ():
+        best = stretch[np.argmax(shared[stretch])]
+        yield int(starts[best]), int(shared[best])
+
+
 def _scan(texts: pa.Array, names: list[str], templates: list[Counter], least: float) -> Iterator[tuple[int, str, float, int, int]]:
     sizes = np.array([t.total() for t in templates])
     known = np.unique(np.array([p for t in templates for p in t], np.uint64))
+    counts = np.zeros((len(templates), len(known)), int)
+    for t, template in enumerate(templates):
+        counts[t, np.searchsorted(known, np.array(list(template), np.uint64))] = list(template.values())
     for row, words, line in whole_texts(texts, MARKS):
         if len(words) < 2:
             continue
         pairs = _pairs(words)
-        hit = known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs
+        which = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        hit = known[which] == pairs
         hit &= row[1:] == row[:-1]
         begins = np.searchsorted(row, row)
         gap = np.diff(line, prepend=-1)
         taken: dict[tuple[int, str], tuple[float, int, int]] = {}
+        explained = np.zeros(len(row), int)  # per word, the most pairs shared by a match that covers it
         # A notice is a line, a paragraph, or the whole text.
         for new in (gap > 0, gap > 1, np.zeros(len(row), bool)):
             unit = np.cumsum(new | (np.diff(row, prepend=-1) != 0)) - 1
@@ -107,19 +136,36 @@ def _scan(texts: pa.Array, names: list[str], templates: list[Counter], least: fl
                 own = Counter(pairs[a : a + n].tolist())
                 # Even a template that holds all the pairs of the smaller side is not like enough outside these sizes.
                 possible = np.flatnonzero(2 * np.minimum(sizes, n) >= least * (sizes + n))
-                alike = [(2 * (own & templates[t]).total() / (n + int(sizes[t])), names[t]) for t in possible]
-                likeness, name = max(alike, default=(0.0, ""))
+                both = [(own & templates[t]).total() for t in possible]
+                alike = [(2 * k / (n + int(sizes[t])), names[t], k) for k, t in zip(both, possible, strict=True)]
+                likeness, name, shared = max(alike, default=(0.0, "", 0))
                 key = int(row[a]), name
-                if likeness >= least and likeness > taken.get(key, (0.0,))[0]:
-                    taken[key] = likeness, a - int(begins[a]), n + 1
+                if likeness >= least:
+                    explained[a : a + n + 1] = np.maximum(explained[a : a + n + 1], shared)
+                    if likeness > taken.get(key, (0.0,))[0]:
+                        taken[key] = likeness, a - int(begins[a]), n + 1
+        # Or it stands among other words.  The texts are set apart, so that no window reaches into two.
+        place = np.arange(len(row)) + (row + 1) * int(sizes.max())
+        spots = place[:-1][hit], which[hit]
+        within = [(n, n / int(sizes[t]), names[t], start, int(sizes[t])) for t in range(len(names)) for start, n in _windows(*spots, counts[t], least)]
+        for shared, likeness, name, start, n in sorted(within, reverse=True):
+            a = int(np.searchsorted(place, start))
+            b = min(a + n + 1, int(np.searchsorted(row, row[a], "right")))
+            if explained[a:b].max() >= shared:
+                continue
+            explained[a:b] = shared
+            key = int(row[a]), name
+            if likeness > taken.get(key, (0.0,))[0]:
+                taken[key] = likeness, a - int(begins[a]), b - a
         for (at, name), found in sorted(taken.items()):
             yield at, name, *found
 
 
 def scan(texts: DataFrame, least: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """Licences that lines, paragraphs or whole texts of ``texts`` (id, text) name.
+    """Licences that lines, paragraphs, whole texts or passages within a line of ``texts`` (id, text) name.
 
-    Each of these counts for the template that it is most like.  One row for
+    Each of these counts for the template that it is most like; a passage has
+    the template's length, and counts where no other match shares as many word pairs.  One row for
     each text and licence, with its best match: the likeness
     (twice the shared word pairs over all word pairs of both, repeats
     included), where it begins, and its length in words.  Words are compared

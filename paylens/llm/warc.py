@@ -40,6 +40,16 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def agrees(stated: str | None, data: bytes) -> bool | None:
+    """Whether data has the stated digest, written in base 32 or 16; null if none is stated or its algorithm is unknown."""
+    algorithm, _, value = (stated or "").partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    own, value = hashlib.new(algorithm, data).digest(), value.strip()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+
+
 def _unchunked(body: bytes) -> bytes:
     found = []
     while body:
@@ -108,7 +118,7 @@ def derived(record: bytes | None) -> list[dict[str, object]]:
     named, own = source.get("warc-payload-digest"), digest(body)
     facts = {"status": status, "headers": headers, "source-headers": stated, "source-payload-digest": named, "payload-digest": own, "payload-length": len(body)}
     text = "\n".join(t for t, _ in blocks(_text(_by_name(headers), body), everything=True))
-    more = {"source_payload_digest": named, "digest_matches": None if named is None else named == own}
+    more = {"source_payload_digest": named, "digest_matches": agrees(named, body)}
     return [
         _record("metadata", source, "application/json", json.dumps(facts, ensure_ascii=False).encode()) | more,
         _record("conversion", source, "text/plain; charset=utf-8", text.encode("utf-8", "replace")) | more,
@@ -122,7 +132,7 @@ def derivatives(responses: DataFrame) -> DataFrame:
     response and of its record as JSON, as name and value in order; the conversion record the page's whole visible text.  Both name the response
     in WARC-Refers-To and carry over its URI and date; digest_matches tells
     whether the payload still has the digest that the response states (null
-    if it states none).  Null records and records of other types give no
+    if it states none, or one of an unknown kind).  Null records and records of other types give no
     rows; a body that cannot be decoded gives an empty text.
     """
     kind = responses.schema["id"].dataType.simpleString()

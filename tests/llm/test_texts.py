@@ -1,11 +1,13 @@
 """Contamination, licence notices, page texts and archive derivatives on small invented texts."""
 
 import gzip
+import hashlib
 import json
 import random
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from paylens.llm import contamination, html, licences, warc
@@ -88,6 +90,33 @@ def test_licence_notices_are_found_in_lines_paragraphs_and_whole_texts(spark):
     assert got == {(1, "MIT"): (1.0, 2, 5), (2, "MIT"): (1.0, 2, len(words) + 1), (3, "GPL-3.0"): (1.0, 0, 12), (3, "CC-BY-4.0"): (1.0, 12, 6)}
 
 
+def test_licence_notices_are_found_among_other_words(spark):
+    gpl = "This work is licensed under the GNU General Public License, version {}."
+    texts = [
+        "Released under the MIT License. See LICENSE for details.",
+        "A tool by A. Author. " + gpl.format(3) + " Ask for others. " + gpl.format(2) + " The end.",
+        "licensed under", "under the MIT License. See", "the license of " * 500,
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {(r.id, r.licence): (r.likeness, r.first_word, r.n_words) for r in licences.scan(df).collect()}
+    assert got == {(0, "MIT"): (1.0, 0, 5), (1, "GPL-3.0"): (1.0, 5, 12), (1, "GPL-2.0"): (1.0, 20, 12)}
+
+
+def test_windows_share_as_many_pairs_as_counted_one_by_one():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        counts, text = rng.integers(0, 3, 6), rng.integers(0, 8, 40)  # pairs 6 and 7 are unknown
+        size, least = int(counts.sum()), float(rng.choice([0.5, 0.8]))
+        if not size:
+            continue
+        known = np.flatnonzero(text < 6)
+        shared = [int(np.minimum(np.bincount(text[i : i + size], minlength=8)[:6], counts).sum()) for i in range(40)]
+        found = list(licences._windows(known + size, text[known], counts, least))
+        assert all(start < size or shared[start - size] == n for start, n in found)
+        most = max(shared)
+        assert max((n for _, n in found), default=0) == (most if most >= least * size else 0)
+
+
 def test_standard_notices_and_full_texts_are_found(spark):
     full = {n: t for n, t in licences.TEMPLATES if len(t) > 1000}
     assert {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "MPL-2.0", "Unlicense"} <= full.keys()
@@ -150,6 +179,13 @@ def response(body: bytes, http: str = "Content-Type: text/html; charset=latin-1"
     return head.encode() + block + b"\r\n\r\n"
 
 
+def test_stated_digests_may_be_written_in_several_ways():
+    hexadecimal = hashlib.sha256(b"x").hexdigest()
+    assert warc.agrees(f"sha-256:{hexadecimal.upper()}", b"x") and warc.agrees(warc.digest(b"x").lower(), b"x")
+    assert warc.agrees(f"sha256:{hexadecimal}", b"y") is False
+    assert [warc.agrees(d, b"x") for d in (None, "", "crc:1", "x")] == [None] * 4
+
+
 def test_derived_records_refer_to_their_response_and_can_be_read_again(spark):
     body = "<p>Été</p><nav>Menu</nav>".encode("latin-1")
     packed = gzip.compress(body)
@@ -173,7 +209,7 @@ def test_derived_records_refer_to_their_response_and_can_be_read_again(spark):
         if r.record_type == "conversion":
             assert block.decode() == "Été\nMenu"
         else:
-            assert json.loads(block)["headers"]["content-type"].startswith("text/html")
+            assert dict(json.loads(block)["headers"])["Content-Type"].startswith("text/html")
 
 
 @pytest.mark.parametrize("text", ["", "<p", "<!--", "<p>a</b></p></div>b", "&", "<![CDATA[x"])
