@@ -1,6 +1,7 @@
 """What counts as one JSON object, and the text of its fields.  All payloads are made up for the test."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -77,3 +78,10 @@ def test_statuses_and_event_times(messages):
     rows = ingest.normalize_messages(messages(payloads)).orderBy("msg_offset").collect()
     assert [r.status for r in rows] == ["{}", "[]", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN"]
     assert rows[-1].event_time == dt.datetime(2026, 3, 2, 10)
+
+
+def test_conversions_are_small_enough_to_be_compiled(spark, messages, capsys):
+    """The virtual machine interprets methods of over 8,000 bytes, which halves the speed of the ingest."""
+    ingest.normalize_messages(messages(["{" + BASE + "}"])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
