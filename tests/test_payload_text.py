@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from paylens.functions.payload import parse_object
 from paylens.operators import ingest
 
 BASE = '"transaction_id": 7, "amount": 2.5'
@@ -85,3 +86,11 @@ def test_conversions_are_small_enough_to_be_compiled(spark, messages, capsys):
     ingest.normalize_messages(messages(["{" + BASE + "}"])).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_text_that_closes_the_array_around_it_is_no_object(spark):
+    """The texts are made up for the test."""
+    texts = ['{"a": 1}', '{"a": [1]}', '{"a": 1},{"end":1}]', '{"a": 1},{"end":1}', '{"a": 1},{"b":', '{"a": "x', '{"a": 1} {"a": 1}', '{"a": "\\', "{"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = rows.select("i", parse_object(rows.t).isNotNull().alias("whole")).orderBy("i").collect()
+    assert [r.whole for r in got] == [True, True] + [False] * 7
