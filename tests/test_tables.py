@@ -1,6 +1,6 @@
 """Options of table reads.  No database is run here."""
 
-from paylens.sources.tables import database_options
+from paylens.sources.tables import database_options, spread
 
 
 def test_database_reads_keep_times_without_a_zone_and_can_be_split():
@@ -9,3 +9,9 @@ def test_database_reads_keep_times_without_a_zone_and_can_be_split():
         "url": "jdbc:postgresql://host/db", "dbtable": "transactions", "preferTimestampNTZ": "true", **split,
     }
     assert database_options("u", "t", preferTimestampNTZ="false")["preferTimestampNTZ"] == "false"
+
+
+def test_large_splits_are_spread_over_tasks_of_bounded_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 500_000 * cores, 1, cores)).rdd.getNumPartitions() == 2 * cores
+    assert spread(spark.range(0, 100, 1, 2 * cores)).rdd.getNumPartitions() == 2 * cores
