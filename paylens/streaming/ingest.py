@@ -42,10 +42,11 @@ class IngestRun:
 
 def ingest_micro_batch(batch: DataFrame, batch_id: int, store: Store) -> dict[str, int]:
     """Write one micro-batch's accepted rows and rejects under its batch number; returns its counts."""
-    if batch.isEmpty():
+    rows = batch.count()
+    if not rows:
         return {"messages_read": 0, "rows_stored": 0, "rows_rejected": 0}
     query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return write_load(normalize_messages(spread(batch)), store.load_path(batch_load_name(query, batch_id)))
+    return write_load(normalize_messages(spread(batch, rows)), store.load_path(batch_load_name(query, batch_id)))
 
 
 def start_ingest(

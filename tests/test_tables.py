@@ -15,3 +15,6 @@ def test_large_splits_are_spread_over_tasks_of_bounded_size(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 500_000 * cores, 1, cores)).rdd.getNumPartitions() == 2 * cores
     assert spread(spark.range(0, 100, 1, 2 * cores)).rdd.getNumPartitions() == 2 * cores
+    # Slightly more rows than one round of tasks takes are dealt over two full rounds.
+    assert spread(spark.range(0, 260_000 * cores, 1, 1)).rdd.getNumPartitions() == 2 * cores
+    assert spread(spark.range(0, 100, 1, 1), 260_000 * cores).rdd.getNumPartitions() == 2 * cores
