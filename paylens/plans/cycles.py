@@ -187,11 +187,21 @@ def export_changes(spark: SparkSession, docs: DataFrame, store: Store, send: Sen
     return export_documents(spark, D.changed_documents(read_index(spark, store), docs), store, send)
 
 
-def export_changed_hours(spark: SparkSession, store: Store, now: dt.datetime, send: Send | None = None) -> int | None:
-    """Upsert the documents of the hours that the clean table got new rows for since the last export."""
+def export_changed_hours(
+    spark: SparkSession,
+    store: Store,
+    now: dt.datetime,
+    send: Send | None = None,
+    hours: list[dt.datetime] | None = None,
+) -> int | None:
+    """Upsert the documents of the hours that the clean table got new rows for since the last export.
+
+    A caller that knows these ``hours`` saves a scan of the loads.
+    """
     clean, index = versioned.loads_held(spark, store.clean), versioned.loads_held(spark, store.index)
     loads = [x for x in committed_loads(spark, store, after=index) if x.number <= clean.get(x.source, -1)]
-    hours = _changed_hours(read_raw_rows(spark, store, keyed=False, loads=loads)) if loads else []
+    if hours is None:
+        hours = _changed_hours(read_raw_rows(spark, store, keyed=False, loads=loads)) if loads else []
     if not hours:
         return None
     rows = _clean_of_hours(spark, store, hours).filter(F.col("event_hour").isin([ntz_lit(h) for h in hours]))
@@ -237,8 +247,10 @@ def scheduled_cycle(
     the history.
     """
     run = ingest_available(messages, store, store.checkpoint)
+    # Unless an earlier run failed in between, the index lacks the same loads as the clean table, and so the same hours.
+    in_step = versioned.loads_held(spark, store.clean) == versioned.loads_held(spark, store.index)
     hours = refresh_clean(spark, store)
-    export_changed_hours(spark, store, now, send)
+    export_changed_hours(spark, store, now, send, hours if in_step else None)
     publish_hourly_view(spark, store)
     return CycleRun(
         run.messages_read, run.rows_stored, run.rows_rejected, len({h.date() for h in hours}), len(hours)
