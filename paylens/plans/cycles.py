refresh_clean_incremental: write the clean table without a sampling pass

Symptom: Every write of the clean table computed its rows twice, first only to sample them for the range partitioning and then to write them.
Evidence: Over 1.6 million transactions the build and three refreshes read 23,416,518 rows and took 614 CPU seconds a GB.
Fix: Rows are brought together by quarters of a day with a rebalancing shuffle. Spark sizes its tasks by what was shuffled, so a busy day is still split, and rows are still sorted by time in each file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 479 s, shuffle 0.91 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.78 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1756 -> 1536 s, shuffle 5.44 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 25.68 -> 16.60 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 521 -> 484 s, shuffle 0.91 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.78 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -43,6 +43,9 @@ from paylens.streaming.ingest import ingest_available
 
 HOURLY_VIEW = "hourly_metrics"
 
+# Shuffle partitions that quarters of a day are dealt to: more than a refresh touches as a rule, so that few share one.
+QUARTER_PARTITIONS = 200
+
 # Writes documents to a search index outside the store, by key.
 Send = Callable[[DataFrame], None]
 
@@ -76,13 +79,17 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, store: Store) -> dict
 
 
 def clean_layout(clean: DataFrame) -> DataFrame:
-    """Range-partition the clean rows by event date and time before a date-partitioned write.
+    """Bring clean rows of the same quarter of a day together before a date-partitioned write.
 
-    A busy day is split over several tasks instead of one, every task
-    writes a few date folders, and rows are time-sorted inside each file
-    so that Parquet statistics prune time ranges within a date.
+    Spark joins small quarters and splits large ones by what was shuffled, so
+    a busy day is split over several tasks instead of one and every task
+    writes a few date folders.  Rows are time-sorted inside each file so that
+    Parquet statistics prune time ranges within a date.  A range partitioning
+    would compute all rows once more, to sample them.
     """
-    return clean.repartitionByRange("event_date", "event_time").sortWithinPartitions("event_date", "event_time")
+    quarters = clean.withColumn("_quarter", F.floor(F.hour("event_time") / 6))
+    dealt = quarters.hint("rebalance", QUARTER_PARTITIONS, "event_date", "_quarter").drop("_quarter")
+    return dealt.sortWithinPartitions("event_date", "event_time")
 
 
 def rebuild_clean(raw: DataFrame, store: Store, loads: list[Load] | None = None) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paylens import schemas
 from paylens.operators import documents, hourly, ingest
-from paylens.operators.clean import filter_clean
+from paylens.operators.clean import clean_transactions, filter_clean
 from paylens.plans import cycles, jobs
 from paylens.session import new_work_dir
 from paylens.sources import tables, topic_io
@@ -63,6 +63,32 @@ def test_rebuild_twice_gives_same_table(spark):
     assert_same_rows(cycles.read_clean(spark, store).collect(), first)
 
 
+def test_clean_rows_are_computed_once_and_a_busy_day_is_split(spark):
+    # Made-up transactions, nearly all on one day; some come twice, some lack a user or an amount above zero.
+    ids = spark.range(0, 60_000, 1, 6).unionByName(spark.range(0, 60_000, 3, 2))
+    time = F.expr("timestamp_ntz'2026-03-10 00:00:00' + make_dt_interval(if(id % 100 = 0, id % 7, 0), 0, 0, id * 7919 % 86400)")
+    raw = ids.select(
+        "id", F.col("id").alias("transaction_id"), F.expr("if(id % 5 = 0, null, id % 50)").cast("int").alias("user_id"),
+        (F.col("id") % 90).cast("decimal(10,2)").alias("amount"), F.lit("EUR").alias("currency"), F.lit(None).cast("string").alias("status"),
+        time.alias("event_time"), time.alias("processing_time"), F.lit(False).alias("is_late_event"),
+    )
+    assert "rangepartitioning" not in cycles.clean_layout(raw.withColumn("event_date", F.to_date("event_time")))._jdf.queryExecution().toString()
+    store, size = Store(new_work_dir(spark, "t-busy-day")), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        cycles.rebuild_clean(raw, store)
+    finally:
+        spark.conf.set(size, old)
+    clean = cycles.read_clean(spark, store)
+    assert clean.exceptAll(clean_transactions(raw)).count() == 0 and clean.count() == filter_clean(raw).count()
+    files = clean.groupBy("event_date", F.input_file_name().alias("file")).agg(F.count("*").alias("rows")).collect()
+    busy = [r.rows for r in files if r.event_date == dt.date(2026, 3, 10)]
+    assert len(busy) > 2 and max(busy) < sum(busy) / 2
+    times = spark.read.parquet(next(r.file for r in files if r.rows == max(busy))).select("event_time").collect()
+    assert times == sorted(times)
+
+
 def test_range_query_prunes_partitions(spark):
     df = jobs.hourly_metrics_for_range(spark, data_dir(ROOT))
     plan = df._jdf.queryExecution().executedPlan().toString()
